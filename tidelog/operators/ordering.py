@@ -155,3 +155,24 @@ def exact_percentiles(
     return picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_q") == name, F.col(value))).alias(name) for name in fractions]
     )
+
+
+def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int, salts: int | None = None) -> DataFrame:
+    """The first ``n`` rows of every key in ``order`` (ties broken by ``order``).
+
+    Two phases so that a hot key never lands in one task: each key is split
+    into ``salts`` sub-groups by a hash of the row, the first ``n`` of every
+    sub-group are kept, and the final pick runs over at most ``n * salts``
+    candidates per key.
+    """
+    s = salts or _range_count(df)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(s))
+    local = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    candidates = df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n)
+    final = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        candidates.drop("_r", "_salt")
+        .withColumn("_r", F.row_number().over(final))
+        .where(F.col("_r") <= n)
+        .drop("_r")
+    )

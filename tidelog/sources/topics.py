@@ -123,10 +123,10 @@ def seek(log: DataFrame, partition: int, offset: int, topic: str | None = None)
 def filter_from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after a start position per ``(topic, partition)``.
 
-    ``positions`` has ``topic, partition, start_offset``; its size is the
-    number of topic partitions, so it is broadcast.  Partitions without a
-    position are read whole.
+    ``positions`` has ``topic, partition, start_offset`` (one row per topic
+    partition; mark it for broadcast after checking its size).  Partitions
+    without a position are read whole.
     """
-    pos = F.broadcast(positions.select("topic", "partition", "start_offset"))
+    pos = positions.select("topic", "partition", "start_offset")
     joined = log.join(pos, ["topic", "partition"], "left")
     return joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).select(*log.columns)
