@@ -106,11 +106,11 @@ def previous_value(df: DataFrame, keys: list[str], order: list[Column], value: s
     carry = last.select(RANGE, "_key", F.lag("_last").over(by_range).alias("_carry"))
     local = Window.partitionBy(RANGE, "_key").orderBy(POS)
     return (
-        pos.withColumn("_prev", F.lag(value).over(local))
+        pos.withColumn("_lag_local", F.lag(value).over(local))
         .withColumn("_first", F.row_number().over(local) == 1)
         .join(carry, [RANGE, "_key"])
-        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-        .drop("_key", "_carry", "_prev", "_first", RANGE, POS)
+        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag_local")))
+        .drop("_key", "_carry", "_lag_local", "_first", RANGE, POS)
     )
 
 
