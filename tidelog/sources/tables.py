@@ -46,13 +46,18 @@ def merge(
     path: str,
     incoming: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
+    current_as_input: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` into the table at ``path`` and return the new state.
 
     ``combine`` receives the union of the current rows and the incoming
     rows and returns the new state (for an upsert: the latest row per key).
+    ``current_as_input`` restates current rows in the shape of incoming
+    ones when the two differ.
     """
     current = read_current(spark, path)
+    if current is not None and current_as_input is not None:
+        current = current_as_input(current)
     v = current_version(spark, path)
     both = incoming if current is None else current.unionByName(incoming, allowMissingColumns=True)
     state = combine(both)
