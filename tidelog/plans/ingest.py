@@ -209,6 +209,26 @@ SOURCE_TABLES = [
 ]
 
 
+def _profile_sql() -> str:
+    # Column lists are those of the tables as delivered.
+    columns = {
+        "click_log": ["key", "value", "topic", "partition", "offset", "timestamp"],
+        "update_log": ["key", "value", "topic", "partition", "offset", "timestamp"],
+        "count_log": ["key", "value", "topic", "partition", "offset", "timestamp"],
+        "offset_commits": ["group_id", "topic", "partition", "committed_offset", "committed_at", "metadata"],
+        "consume_times": ["group_id", "topic", "partition", "offset", "polled_at", "finished_at"],
+        "change_events": CAPTURE_COLUMNS,
+        "customer_records": ["id", "name", "email", "phone", "schema_version", "written_at"],
+        "ingest_lines": ["file_name", "line_no", "value"],
+        "ip_blocklist": ["prefix", "added_at", "source"],
+    }
+    parts = [
+        f"SELECT '{t}' AS table_name, count(*) AS row_count, {[c for c in cols]} AS column_names FROM {t}"
+        for t, cols in columns.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 def table_profile(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
     """Row count and column names (in table order) of each source table."""
     parts = []
@@ -220,3 +240,6 @@ def table_profile(spark: SparkSession, tables_dir: str, names: list[str] | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+TABLE_PROFILE_SQL = _profile_sql()

@@ -200,13 +200,17 @@ def file_lines_connector(spark: SparkSession, folder: str, output: str, checkpoi
     """Publish every line of the text files dropped into ``folder`` as a record.
 
     Files are picked up as they appear; progress in ``checkpoint`` keeps a
-    restart from publishing a file twice.  Each batch numbers the lines of
-    its files and appends (file_name, line_no, null key, line) records.
+    restart from publishing a file twice.  Lines end at a newline only, so a
+    carriage return before it stays in the value.  Each batch numbers the
+    lines of its files and writes (file_name, line_no, null key, line)
+    records to a folder named by the batch id, so a retried batch replaces
+    its own output.
     """
-    from tidelog.sources.files import number_lines
+    from tidelog.sources.files import number_lines, relative_name
 
-    raw = spark.readStream.format("text").load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
+    raw = reader.load(folder).select(
+        relative_name(spark, folder).alias("file_name"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         "value",

@@ -216,11 +216,28 @@ def clickstream_csv_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def foreach_numbering(
     spark: SparkSession, tables_dir: str, action: Callable[[object], None] | None = None
 ) -> DataFrame:
-    """Number records in arrival order, and run ``action`` once per record on the executors."""
+    """Number records in arrival order and run a side effect once per record.
+
+    ``action`` gets each numbered row on the executors, partition by
+    partition; by default the records handled are counted.  The numbering
+    is materialised first, so the side effect and the returned rows see the
+    same numbers.
+    """
     records = distinct_records(click_log(spark, tables_dir))
     numbered = sequence_numbers(records, _arrival(), out="seq")
-    if action is not None:
-        numbered.foreach(action)
+    handled = spark.sparkContext.accumulator(0)
+
+    def count(_row: object) -> None:
+        handled.add(1)
+
+    effect = action or count
+
+    def each_partition(rows) -> None:
+        for row in rows:
+            effect(row)
+
+    numbered.foreachPartition(each_partition)
+    log.info("side effect ran for %d records", handled.value)
     return numbered.select("partition", "offset", "seq")
 
 
@@ -353,3 +370,11 @@ def publish_records(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 PUBLISH_RECORDS_SQL = f'SELECT key, value FROM (SELECT DISTINCT {ENVELOPE_SQL} FROM update_log)'
+
+
+# The batch report returns the per-domain impressions and cost statistics.
+CLICKSTREAM_BATCH_REPORT_SQL = f"""
+WITH {CLICKS_CTE_SQL}
+SELECT domain, count(*) AS impressions, min(cost) AS min_cost, avg(cost) AS avg_cost, max(cost) AS max_cost
+FROM clicks GROUP BY domain
+"""

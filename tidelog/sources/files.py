@@ -6,17 +6,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI that file metadata reports."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def relative_name(spark: SparkSession, root: str) -> "F.Column":
+    """The file path of a row relative to ``root``."""
+    prefix = qualified(spark, root) + "/"
+    return F.when(
+        F.startswith(F.col("_metadata.file_path"), F.lit(prefix)),
+        F.substring(F.col("_metadata.file_path"), len(prefix) + 1, 1 << 30),
+    ).otherwise(F.col("_metadata.file_name"))
+
+
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One row per line of the text files under ``path``: file_name, line_no, value.
 
-    A newline, a carriage return plus newline, or a lone carriage return ends
-    a line.  Files may be split across tasks: the line number of a row is its
-    index inside its split plus the lines of the file's earlier splits, so no
-    file is ever read by one task only for the sake of numbering.  A file
-    scan yields its rows in a fixed order, so the numbering is stable.
+    ``file_name`` is the path relative to ``path``.  By default a newline, a
+    carriage return plus newline, or a lone carriage return ends a line;
+    ``line_sep`` names a single separator instead.  Files may be split
+    across tasks: the line number of a row is its index inside its split
+    plus the lines of the file's earlier splits, so no file is ever read by
+    one task only for the sake of numbering.  A file scan yields its rows in
+    a fixed order, so the numbering is stable.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    raw = reader.text(path).select(
+        relative_name(spark, path).alias("file_name"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
