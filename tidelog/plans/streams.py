@@ -32,7 +32,7 @@ EVERY_3_SECONDS = {"processingTime": "3 seconds"}
 
 def topic_stream(spark: SparkSession, tables_dir: str, name: str = "click_log", max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic table read as a stream: each new Parquet file is new records."""
-    return read_topic_stream(spark, tables_dir, f"{name}.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
+    return read_topic_stream(spark, tables_dir, f"{name}*.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
 
 
 def _job(
