@@ -137,6 +137,14 @@ def sql_stream_domain_table(spark: SparkSession, tables_dir: str, work_dir: str
     return _job(spark, table, "sql-domains", "update", lambda s, p: sinks.read_state(s, p, ["domain"]), work_dir, trigger, name="domain_table")
 
 
+def stream_domain_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
+    """Valid records per payload domain, maintained in complete mode (malformed records skipped)."""
+    c = ops.clicks(topic_stream(spark, tables_dir), fields=["domain"], validity=True)
+    counts = c.groupBy("domain").agg(F.count_if("is_valid").alias("events"))
+    table = counts.where(F.col("events") > 0)
+    return _job(spark, table, "domain-counts", "complete", sinks.read_complete, work_dir, trigger, name="domain_counts")
+
+
 def _valid_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = ops.clicks(topic_stream(spark, tables_dir), fields=["domain"], validity=True)
     return c.where(F.col("is_valid") & F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("count"))
@@ -258,6 +266,11 @@ WITH {CLICKS_CTE_SQL}
 SELECT domain AS key, unhex(lpad(hex(count(*)), 16, '0')) AS value FROM clicks WHERE is_valid AND domain IS NOT NULL GROUP BY domain
 """
 
+STREAM_DOMAIN_COUNTS_SQL = f"""
+WITH {CLICKS_CTE_SQL}
+SELECT domain, count(*) AS events FROM clicks WHERE is_valid GROUP BY domain
+"""
+
 TRAFFIC_GAUGE_REPORTER_SQL = f"""
 WITH {CLICKS_CTE_SQL}
 SELECT 'traffic.' || replace(domain, '.', '_') AS metric, count(*) AS value FROM clicks WHERE is_valid AND domain IS NOT NULL GROUP BY domain

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidelog.functions.binary import long_to_bytes
-from tidelog.functions.clicks import CLICK_FIELDS, action_label, metric_name
+from tidelog.functions.clicks import CLICK_FIELDS, STRING_FIELDS, action_label, metric_name
 from tidelog.functions.text import DEFAULT_RECORD_TEMPLATE, csv_line, format_record, json_object
 from tidelog.operators import clicks as ops
 from tidelog.operators.joins import broadcast_if_small
@@ -378,3 +378,34 @@ WITH {CLICKS_CTE_SQL}
 SELECT domain, count(*) AS impressions, min(cost) AS min_cost, avg(cost) AS avg_cost, max(cost) AS max_cost
 FROM clicks GROUP BY domain
 """
+
+
+CLICK_SCHEMA_DDL = "timestamp BIGINT, ip STRING, user STRING, action STRING, domain STRING, campaign STRING, cost INT"
+
+
+def clickstream_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV publications of valid click events read back into typed fields with ``from_csv``.
+
+    Checks the CSV round trip: every field, null and empty string included,
+    comes back as it was written.
+    """
+    from tidelog.functions.text import CSV_OPTIONS
+
+    c = ops.clicks(click_log(spark, tables_dir), validity=True).where("is_valid")
+    lines = c.select("partition", "offset", csv_line(*[F.col(f) for f in CLICK_FIELDS]).alias("line"))
+    # An unquoted empty field is a null; a quoted one ("") is an empty string.
+    # The reader maps the quoted form to a marker, turned back into "" below.
+    marker = "\u0000empty\u0000"
+    parsed = lines.select("partition", "offset", F.from_csv("line", CLICK_SCHEMA_DDL, {**CSV_OPTIONS, "emptyValue": marker}).alias("e"))
+    fields = [
+        F.when(F.col(f"e.{f}") == marker, F.lit("")).otherwise(F.col(f"e.{f}")).alias(f) if f in STRING_FIELDS else F.col(f"e.{f}")
+        for f in CLICK_FIELDS
+    ]
+    return parsed.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), *fields)
+
+
+CLICKSTREAM_CSV_PARSE_SQL = f"""
+WITH {CLICKS_CTE_SQL}
+SELECT "partition" AS source_partition, "offset" AS source_offset, "timestamp", ip, "user", action, domain, campaign, cost
+FROM clicks WHERE is_valid
+"""
