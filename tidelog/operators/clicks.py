@@ -44,7 +44,9 @@ def clicks(
         # The scan yields fewer tasks than there are cores (one large file,
         # say): de-duplicate the raw records first so that parsing runs after
         # the shuffle on all cores, with one shuffle instead of two.
-        src = distinct_records(src)
+        spark = log.sparkSession
+        cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        src = distinct_records(src, cores)
         return with_click_fields(src, value="_payload", fields=fields, validity=validity, barrier=barrier).select(*out)
     parsed = with_click_fields(src, value="_payload", fields=fields, validity=validity, barrier=barrier).select(*out)
     return distinct_records(parsed) if dedupe else parsed

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import CLICK_FIELDS, action_label
@@ -125,9 +125,9 @@ def top_click_ratio(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
     # A top-k report: the limit is the feature, and Spark runs it as a
     # per-partition top-k followed by a merge of k rows per partition.
     top = ratios.orderBy(F.desc("click_ratio"), F.asc("domain")).limit(k)
-    return sequence_numbers(top, [F.desc("click_ratio"), F.asc("domain")], out="rank").select(
-        F.col("rank").cast("int"), "domain", "clicks", "events", "click_ratio"
-    )
+    # Ranking the k rows left is a window over at most k rows.
+    rank = F.row_number().over(Window.orderBy(F.desc("click_ratio"), F.asc("domain")))
+    return top.select(rank.cast("int").alias("rank"), "domain", "clicks", "events", "click_ratio")
 
 
 TOP_CLICK_RATIO_SQL = f"""

@@ -95,7 +95,7 @@ def read_topic_stream(
     return decode_envelope(reader.parquet(folder), binary_value=isinstance(schema["value"].dataType, BinaryType))
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
+def distinct_records(log: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One row per record identity; re-read copies of a record collapse.
 
     Copies are equal in every column (and so in anything computed from
@@ -108,7 +108,11 @@ def distinct_records(log: DataFrame) -> DataFrame:
         return log.dropDuplicates(RECORD_ID)
     # Hash-partitioning on the identity already clusters equal rows, so the
     # distinct runs without a second exchange and without a map-side
-    # pre-aggregation that would find almost nothing to combine.
+    # pre-aggregation that would find almost nothing to combine.  A fixed
+    # ``num_partitions`` keeps adaptive execution from merging the output
+    # partitions when the work after the shuffle needs every core.
+    if num_partitions:
+        return log.repartition(num_partitions, *RECORD_ID).distinct()
     return log.repartition(*RECORD_ID).distinct()
 
 
