@@ -344,18 +344,23 @@ CODECS = ["none", "gzip", "snappy", "lz4", "zstd"]
 def compressed_log_write(spark: SparkSession, tables_dir: str, codecs: list[str] | None = None, work_dir: str | None = None) -> DataFrame:
     """Write the whole log with each codec, read it back, and compare.
 
-    ``same_rows`` is an exact multiset comparison (``exceptAll`` both ways,
-    nulls equal), ``bytes`` the size of the files written.
+    ``same_rows`` is an exact multiset comparison in one aggregation: every
+    row counts +1 on the written side and -1 on the read side, grouped by all
+    columns (nulls equal), and any non-zero group is a difference.  ``bytes``
+    is the size of the files written.
     """
     base = work_dir or new_work_dir(spark, "codecs")
     original = spark.read.parquet(table_path(tables_dir, "click_log"))
+    cols = original.columns
     rows = []
     for codec in codecs or CODECS:
         path = f"{base}/{codec}"
         original.write.mode("overwrite").option("compression", codec).parquet(path)
         back = spark.read.parquet(path)
         records = back.count()
-        same = back.exceptAll(original).limit(1).count() == 0 and original.exceptAll(back).limit(1).count() == 0
+        signed = original.withColumn("_side", F.lit(1)).unionByName(back.select(*cols).withColumn("_side", F.lit(-1)))
+        differing = signed.groupBy(*cols).agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0)
+        same = differing.limit(1).count() == 0
         size = back.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
         rows.append((codec, records, same, int(size or 0)))
     return spark.createDataFrame(rows, "codec string, records bigint, same_rows boolean, bytes bigint")
