@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelog.operators import ordering
-from tidelog.operators.ordering import exact_percentiles, max_before, previous_value, running_count, sequence_numbers, top_n_per_key
+from tidelog.operators.ordering import exact_percentiles, max_before, ranked_percentiles, previous_value, running_count, sequence_numbers, top_n_per_key
 
 
 @pytest.fixture(scope="module")
@@ -81,9 +81,10 @@ def test_max_before(df, rows):
     assert got == expected
 
 
-def test_exact_percentiles(df, rows):
+@pytest.mark.parametrize("method", [exact_percentiles, ranked_percentiles])
+def test_exact_percentiles(df, rows, method):
     fractions = {"p50": "0.5", "p95": "0.95", "p999": "0.999", "p0": "0.001"}
-    got = {r.k: (r.p50, r.p95, r.p999, r.p0) for r in exact_percentiles(df, ["k"], "v", fractions).collect()}
+    got = {r.k: (r.p50, r.p95, r.p999, r.p0) for r in method(df, ["k"], "v", fractions).collect()}
     groups = defaultdict(list)
     for r in rows:
         groups[r[2]].append(r[3])

@@ -46,3 +46,14 @@ def test_latest_per_key_stream_deletes_tombstoned_keys(spark, data_root, tmp_pat
     tables = os.path.join(data_root, "sf0.001")
     got = streams.stream_latest_per_key(spark, tables, work_dir=str(tmp_path / "latest"))
     assert as_multiset(got.collect()) == as_multiset(logs.log_compaction(spark, tables).collect())
+
+
+def test_tumbling_counts_never_exceed_the_batch_counts(spark, data_root, tmp_path):
+    # With no grace, the stream may drop late records but never adds any.
+    tables = os.path.join(data_root, "sf0.001")
+    got = streams.stream_tumbling_counts(spark, tables, size="1 hour", work_dir=str(tmp_path / "windows")).collect()
+    batch = {(r.action, r.window_start): r.events for r in clickstream.window_action_counts(spark, tables, size="1 hour").collect()}
+    assert got
+    for r in got:
+        assert r.window_end > r.window_start
+        assert 0 < r.events <= batch[(r.action, r.window_start)]

@@ -129,16 +129,14 @@ def max_before(df: DataFrame, keys: list[str], order: list[Column], value: str,
     )
 
 
-def exact_percentiles(
+def ranked_percentiles(
     df: DataFrame, groups: list[str], value: str, fractions: dict[str, float | str]
 ) -> DataFrame:
-    """Per group, for each named fraction q, the smallest value v with at least
-    a fraction q of the group's values at or below v (lower, discrete percentile).
+    """Exact lower percentiles by ranking every value in one distributed sort.
 
-    The rows are ranked in one distributed sort on ``(groups, value)``; the
+    The rows are sorted on ``(groups, value)`` into balanced ranges; the
     value of rank ``ceil(q * n)`` is then picked by an equi-join on the global
-    position.  Ranks use exact rational arithmetic, so 0.95 of 100 is rank 95.
-    No group is ever gathered into one task.
+    position.  No group is ever gathered into one task.
     """
     base = df.select(*groups, value).where(F.col(value).isNotNull())
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
@@ -157,6 +155,87 @@ def exact_percentiles(
     )
 
 
+def _rank_of(q: str | float, n: str) -> Column:
+    # ceil(q * n) in exact integer arithmetic (0.95 of 100 is rank 95), at least 1.
+    fr = Fraction(str(q))
+    return F.greatest(F.lit(1), F.expr(f"(`{n}` * {fr.numerator} + {fr.denominator - 1}) div {fr.denominator}"))
+
+
+def exact_percentiles(
+    df: DataFrame, groups: list[str], value: str, fractions: dict[str, float | str], accuracy: int = 10_000
+) -> DataFrame:
+    """Per group, for each named fraction q, the smallest value v with at least
+    a fraction q of the group's values at or below v (lower, discrete percentile).
+
+    Exact without sorting the data:
+
+    1. one aggregate gives each group's size and approximate quantiles just
+       below and above every q (rank error at most n / ``accuracy``), which
+       bracket the wanted value;
+    2. one pass counts the values below each bracket and keeps only the
+       values inside it, a small share of the rows;
+    3. the wanted rank is picked inside each bracket with a window over the
+       bracketed values only.
+
+    Should a bracket miss its rank, that group is computed by
+    :func:`ranked_percentiles`, which ranks all of its values.
+    """
+    names = list(fractions)
+    delta = 3.0 / accuracy
+    base = df.select(F.struct(*[F.col(g) for g in groups]).alias("_g"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    probes = []
+    for name in names:
+        q = float(fractions[name])
+        probes += [max(q - delta, 0.0), min(q + delta, 1.0)]
+    approx = F.percentile_approx("_v", F.array(*[F.lit(p) for p in probes]), accuracy)
+    stats = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), approx.alias("_b"))
+    bracket = [stats["_g"], stats["_n"]]
+    for i, name in enumerate(names):
+        q = float(fractions[name])
+        lo = F.col("_min") if q - delta <= 0 else F.col("_b")[2 * i].cast(base.schema["_v"].dataType)
+        hi = F.col("_max") if q + delta >= 1 else F.col("_b")[2 * i + 1].cast(base.schema["_v"].dataType)
+        bracket += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), _rank_of(fractions[name], "_n").alias(f"_r{i}")]
+    brackets = broadcast_if_small(stats.select(*bracket))
+    tagged = base.join(brackets, "_g")
+    inside = [(F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")) for i in range(len(names))]
+    counts = tagged.groupBy("_g").agg(
+        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(names))],
+        *[F.count_if(inside[i]).alias(f"_in{i}") for i in range(len(names))],
+    )
+    want = counts.join(brackets.select("_g", *[f"_r{i}" for i in range(len(names))]), "_g")
+    targets = want.select(
+        "_g",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        (F.col(f"_r{i}") - F.col(f"_below{i}")).alias("_k"),
+                        ((F.col(f"_r{i}") > F.col(f"_below{i}")) & (F.col(f"_r{i}") <= F.col(f"_below{i}") + F.col(f"_in{i}"))).alias("_ok"),
+                    )
+                    for i in range(len(names))
+                ]
+            )
+        ).alias("_t"),
+    ).select("_g", "_t.*")
+    any_in = inside[0]
+    for cond in inside[1:]:
+        any_in = any_in | cond
+    members = tagged.where(any_in).select(
+        "_g", "_v", F.explode(F.array(*[F.when(inside[i], F.lit(i)) for i in range(len(names))])).alias("_i")
+    ).where(F.col("_i").isNotNull())
+    ranked = members.withColumn("_k", F.row_number().over(Window.partitionBy("_g", "_i").orderBy("_v")))
+    picked = ranked.join(targets.where("_ok"), ["_g", "_i", "_k"])
+    result = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)])
+    missed = targets.where(~F.col("_ok")).select("_g").distinct()
+    if missed.limit(1).count() > 0:
+        redo = base.join(missed, "_g", "left_semi").select(*[F.col(f"_g.{g}").alias(g) for g in groups], F.col("_v").alias(value))
+        exact = ranked_percentiles(redo, groups, value, fractions)
+        result = result.join(missed, "_g", "left_anti").select(*[F.col(f"_g.{g}").alias(g) for g in groups], *names)
+        return result.unionByName(exact)
+    return result.select(*[F.col(f"_g.{g}").alias(g) for g in groups], *names)
+
+
 def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int, salts: int | None = None) -> DataFrame:
     """The first ``n`` rows of every key in ``order`` (ties broken by ``order``).
 
