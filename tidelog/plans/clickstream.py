@@ -11,6 +11,7 @@ from tidelog.functions.clicks import CLICK_FIELDS, action_label
 from tidelog.operators import clicks as ops
 from tidelog.operators.ordering import sequence_numbers
 from tidelog.plans.common import CLICKS_CTE_SQL, click_log
+from tidelog.session import new_work_dir
 from tidelog.sources.topics import distinct_records
 
 log = logging.getLogger(__name__)
@@ -225,9 +226,17 @@ SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM click
 """
 
 
-def split_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record with ``is_valid``."""
-    c = ops.clicks(click_log(spark, tables_dir), fields=[], validity=True)
+def split_malformed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every record with ``is_valid``; rejected records go to a quarantine table.
+
+    The quarantine (``quarantine_path``, by default a new folder under the
+    checkpoint root) receives each rejected record's raw key and value; the
+    valid side is :func:`split_valid_and_rejected`'s parsed records.
+    """
+    c = ops.clicks(click_log(spark, tables_dir), envelope=["key", "value"], fields=[], validity=True)
+    target = quarantine_path or new_work_dir(spark, "quarantine")
+    c.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value").write.mode("append").parquet(target)
+    log.info("rejected records quarantined in %s", target)
     return c.select("topic", "partition", "offset", "is_valid")
 
 

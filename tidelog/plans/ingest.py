@@ -26,11 +26,11 @@ def change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_capture_routing(spark: SparkSession, tables_dir: str, databases: list[str] | None = None, target: str | None = None) -> DataFrame:
     """Changes of allowed databases with their ``server.database.table`` topic.
 
-    With ``target`` the rows are also written out, one folder per topic.
+    The rows are written out, one folder per topic, under ``target`` (by
+    default a new folder under the checkpoint root).
     """
     routed = route(change_events(spark, tables_dir), databases or DEFAULT_DATABASES)
-    if target:
-        write_routed(routed, target)
+    write_routed(routed, target or new_work_dir(spark, "routed"))
     return routed
 
 

@@ -11,6 +11,7 @@ from tidelog.operators.compaction import compact_below, latest_per_key
 from tidelog.operators.joins import broadcast_if_small
 from tidelog.operators.ordering import max_before, previous_value
 from tidelog.plans.common import click_log, table
+from tidelog.session import new_work_dir
 from tidelog.sources.topics import distinct_records, read_topic, table_path
 
 KEYED = ["topic", "partition", "key"]
@@ -183,9 +184,21 @@ def late_records(log_df: DataFrame, size: str = "10 seconds", grace_seconds: flo
     )
 
 
-def late_record_split(spark: SparkSession, tables_dir: str, size: str = "10 seconds", grace_seconds: float = 0.0) -> DataFrame:
-    """Every record with its window and whether it arrived after the window closed."""
+def late_record_split(
+    spark: SparkSession, tables_dir: str, size: str = "10 seconds", grace_seconds: float = 0.0, outputs: str | None = None
+) -> DataFrame:
+    """Every record with its window and whether it arrived after the window closed.
+
+    The on-time and the late records are also delivered as two outputs,
+    ``on_time`` and ``late`` under ``outputs`` (by default a new folder under
+    the checkpoint root).
+    """
     marked = late_records(click_log(spark, tables_dir), size, grace_seconds)
+    marked = marked.select("topic", "partition", "offset", "timestamp", "window_start", "window_end", "late")
+    on_time, late = split_on_time_and_late(marked)
+    base = outputs or new_work_dir(spark, "lateness")
+    on_time.write.mode("overwrite").parquet(f"{base}/on_time")
+    late.write.mode("overwrite").parquet(f"{base}/late")
     return marked.select("partition", "offset", "timestamp", "window_start", "window_end", "late")
 
 

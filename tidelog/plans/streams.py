@@ -45,9 +45,10 @@ def _job(
     trigger: dict | None,
     name: str | None = None,
     transform=None,
+    output: str = "out",
 ) -> DataFrame | StreamingQuery:
     base = work_dir or new_work_dir(spark, purpose)
-    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    out, checkpoint = f"{base}/{output}", f"{base}/checkpoint"
     use_rocksdb_state(spark)
     sink = sinks.batch_writer(out, transform)
     if trigger is not None:
@@ -126,7 +127,7 @@ def fraud_detection_app(spark: SparkSession, tables_dir: str, work_dir: str | No
     flagged = c.where(F.col("is_valid") & is_blocked_ip(F.col("ip"))).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value"
     )
-    return _job(spark, flagged, "fraud", "append", sinks.read_appended, work_dir, trigger, name="fraud")
+    return _job(spark, flagged, "fraud", "append", sinks.read_appended, work_dir, trigger, name="fraud", output="fraud")
 
 
 def sql_stream_domain_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:

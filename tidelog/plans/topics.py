@@ -105,10 +105,13 @@ FROM click_log l JOIN p USING (topic, "partition") WHERE l."offset" >= p.s
 """
 
 
-def console_format(spark: SparkSession, tables_dir: str, template: str = DEFAULT_RECORD_TEMPLATE) -> DataFrame:
-    """Each record rendered as a text line from a template."""
+def console_format(spark: SparkSession, tables_dir: str, template: str = DEFAULT_RECORD_TEMPLATE, show: int = 20) -> DataFrame:
+    """Each record rendered as a text line from a template; the first ``show`` lines are printed."""
     records = distinct_records(click_log(spark, tables_dir))
-    return records.select("partition", "offset", format_record(template).alias("line"))
+    lines = records.select("partition", "offset", format_record(template).alias("line"))
+    if show:
+        print_lines(lines, show)
+    return lines
 
 
 def print_lines(df: DataFrame, n: int = 20) -> None:
@@ -262,11 +265,17 @@ FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", key FROM click_
 
 
 def domain_count_consumer(spark: SparkSession, tables_dir: str, reject_path: str | None = None) -> DataFrame:
-    """Running count per payload domain after every valid record; rejects are logged aside."""
+    """Running count per payload domain after every valid record.
+
+    Malformed records never stop the job: each is written, with its
+    partition, offset, key and raw value, to the reject output
+    (``reject_path``, by default a new folder under the checkpoint root).
+    """
     c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp", "key", "value"], rename={"timestamp": "arrived"}, fields=["domain"], validity=True)
-    if reject_path:
-        rejected = c.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value")
-        rejected.write.mode("append").parquet(reject_path)
+    rejected = c.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value")
+    target = reject_path or new_work_dir(spark, "rejects")
+    rejected.write.mode("append").parquet(target)
+    log.info("skipped malformed records logged to %s", target)
     valid = c.where("is_valid").select("topic", "partition", "offset", "arrived", "domain")
     order = [F.col(x).asc_nulls_first() for x in ["arrived", "partition", "offset", "topic"]]
     return running_count(valid, ["domain"], order).select("partition", "offset", "domain", "running_count")
