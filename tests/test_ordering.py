@@ -7,7 +7,6 @@ so that values must be carried across range boundaries.
 
 from __future__ import annotations
 
-import math
 import random
 from collections import defaultdict
 

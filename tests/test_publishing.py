@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import csv
 import io
-import json
 import math
 import os
 import zlib
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import with_click_fields
 from tidelog.plans.clickstream import parse_clicks, sample_rows

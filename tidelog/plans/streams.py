@@ -22,7 +22,7 @@ from tidelog.plans.clickstream import ACTION_COUNTS_SQL, DOMAIN_COST_STATS_SQL,
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG
 from tidelog.plans.logs import LOG_COMPACTION_SQL
 from tidelog.session import new_work_dir
-from tidelog.sources.topics import BINARY_ENVELOPE_SCHEMA, ENVELOPE_SCHEMA, distinct_records, read_topic_stream
+from tidelog.sources.topics import ENVELOPE_SCHEMA, distinct_records, read_topic_stream
 from tidelog.streaming import sinks
 from tidelog.streaming.jobs import run_to_end, start, use_rocksdb_state
 

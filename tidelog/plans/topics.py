@@ -7,18 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tidelog.functions.binary import long_to_bytes
-from tidelog.functions.clicks import CLICK_FIELDS, STRING_FIELDS, action_label, metric_name
+from tidelog.functions.clicks import CLICK_FIELDS, STRING_FIELDS, metric_name
 from tidelog.functions.text import DEFAULT_RECORD_TEMPLATE, csv_line, format_record, json_object
 from tidelog.operators import clicks as ops
 from tidelog.operators.joins import broadcast_if_small
 from tidelog.operators.ordering import running_count, sequence_numbers, top_n_per_key
-from tidelog.plans.common import CLICKS_CTE_SQL, click_log, table
+from tidelog.plans.common import CLICKS_CTE_SQL, click_log
 from tidelog.session import new_work_dir
 from tidelog.sources.sinks import publish, read_published
-from tidelog.sources.topics import ENVELOPE, distinct_records, filter_from_positions, read_topic, seek, table_path
+from tidelog.sources.topics import distinct_records, filter_from_positions, read_topic, seek, table_path
 
 log = logging.getLogger(__name__)
 
