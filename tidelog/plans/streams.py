@@ -200,7 +200,7 @@ def resumable_copy(spark: SparkSession, source_folder: str, output: str, checkpo
     """
     stream = read_topic_stream(spark, source_folder, "*.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
     records = distinct_records(stream)
-    sink = sinks.keyed_insert_writer(output, ["topic", "partition", "offset"], ["topic", "partition"])
+    sink = sinks.keyed_insert_writer(output, ["topic", "partition", "offset"], ["topic", "partition"], range_col="offset")
     use_rocksdb_state(spark)
     return start(records, sink, checkpoint, "append", None, "resumable_copy")
 

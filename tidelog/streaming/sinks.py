@@ -70,13 +70,18 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame | None:
     return df.where(F.col(BATCH) == last).drop(BATCH)
 
 
-def keyed_insert_writer(path: str, keys: list[str], partition_by: list[str]) -> Callable[[DataFrame, int], None]:
+def keyed_insert_writer(
+    path: str, keys: list[str], partition_by: list[str], range_col: str | None = None
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that inserts only rows whose key is new.
 
-    The output is partitioned by ``partition_by``; each batch checks only the
-    output partitions it touches.  A batch that is retried, or replayed after
-    its progress was lost, finds its rows already present and adds nothing,
-    so the output holds every key once whatever the number of runs.
+    The output is partitioned by ``partition_by``; each batch reads back only
+    the output partitions it touches and, with ``range_col``, only the rows
+    inside the batch's range of that column (pushed to the Parquet reader),
+    so the check costs about as much as the batch, not the whole output.  A
+    batch that is retried, or replayed after its progress was lost, finds
+    its rows already present and adds nothing, so the output holds every key
+    once whatever the number of runs.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -84,6 +89,11 @@ def keyed_insert_writer(path: str, keys: list[str], partition_by: list[str]) ->
         rows = batch.dropDuplicates(keys)
         if _exists(spark, path):
             existing = spark.read.parquet(path).select(*keys)
+            if range_col is not None:
+                lo, hi = rows.agg(F.min(range_col), F.max(range_col)).first()
+                if lo is None:
+                    return
+                existing = existing.where(F.col(range_col).between(lo, hi))
             touched = rows.select(*partition_by).distinct()
             existing = existing.join(touched, partition_by, "left_semi")
             rows = rows.join(existing, keys, "left_anti")
