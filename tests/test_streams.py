@@ -57,3 +57,20 @@ def test_tumbling_counts_never_exceed_the_batch_counts(spark, data_root, tmp_pat
     for r in got:
         assert r.window_end > r.window_start
         assert 0 < r.events <= batch[(r.action, r.window_start)]
+
+
+def test_resumable_copy_holds_each_record_once_after_lost_progress(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    staged = _split_topic(tables, "click_log", feed, 3)
+    for p in staged[:2]:
+        _release(p)
+    streams.resumable_copy(spark, feed, out, str(tmp_path / "ck-a")).awaitTermination()
+    _release(staged[2])
+    # A fresh checkpoint stands for removed progress: everything replays.
+    streams.resumable_copy(spark, feed, out, str(tmp_path / "ck-b")).awaitTermination()
+    streams.resumable_copy(spark, feed, out, str(tmp_path / "ck-a")).awaitTermination()
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    got = spark.read.parquet(out).select(*cols).collect()
+    expected = spark.read.parquet(os.path.join(tables, "click_log.parquet")).select(*cols).distinct().collect()
+    assert as_multiset(got) == as_multiset(expected)
