@@ -162,7 +162,12 @@ def _rank_of(q: str | float, n: str) -> Column:
 
 
 def exact_percentiles(
-    df: DataFrame, groups: list[str], value: str, fractions: dict[str, float | str], accuracy: int = 10_000
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    fractions: dict[str, float | str],
+    accuracy: int = 10_000,
+    materialize: bool = True,
 ) -> DataFrame:
     """Per group, for each named fraction q, the smallest value v with at least
     a fraction q of the group's values at or below v (lower, discrete percentile).
@@ -183,6 +188,11 @@ def exact_percentiles(
     names = list(fractions)
     delta = 3.0 / accuracy
     base = df.select(F.struct(*[F.col(g) for g in groups]).alias("_g"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    # The passes below all read the narrow (group, value) rows: materialise
+    # them once instead of recomputing their source for every pass (callers
+    # that already did so pass ``materialize=False``).
+    if materialize:
+        base = reliable_checkpoint(base)
     probes = []
     for name in names:
         q = float(fractions[name])
