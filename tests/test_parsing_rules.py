@@ -33,6 +33,8 @@ PAYLOADS = [
     ('{"cost":2147483648,"action":"viewed"}', False, "unknown"),
     ('{"cost":1.5,"action":"viewed"}', False, "unknown"),
     ('<html>{"action":"clicked"}</html>', False, "unknown"),
+    ('{"ip":NaN,"action":"clicked"}', False, "unknown"),
+    ('{"cost":-7,"action":"viewed","extra":{"ip":1}}', True, "viewed"),
 ]
 
 

@@ -37,13 +37,14 @@ ACTIONS = ["clicked", "viewed", "blocked"]
 UNKNOWN_ACTION = "unknown"
 
 _CORRUPT = "_corrupt_record"
-# Strict JSON: no single quotes, no unquoted names, no comments.
+# Strict JSON: no single quotes, unquoted names, comments or NaN literals.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
