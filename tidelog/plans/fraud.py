@@ -128,3 +128,34 @@ WITH {CLICKS_CTE_SQL}
 SELECT topic, "partition", "offset", key, "timestamp", ip, "user", action, domain, campaign, cost FROM clicks
 WHERE {DUCKDB_FRAUD_FLAG}
 """
+
+
+def blocklist_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per blocklist prefix: matching events and when they were first and last seen.
+
+    Events are counted per two-part IP prefix first (combined map-side), and
+    only that small aggregate meets the blocklist; a listed prefix without
+    hits reports 0 events.
+    """
+    c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["ip"])
+    per_prefix = (
+        c.select(ip_prefix(F.col("ip")).alias("prefix"), "arrived")
+        .where(F.col("prefix").isNotNull())
+        .groupBy("prefix")
+        .agg(F.count(F.lit(1)).alias("events"), F.min("arrived").alias("first_seen"), F.max("arrived").alias("last_seen"))
+    )
+    listed = blocklist_prefixes(spark, tables_dir)
+    return listed.join(per_prefix, "prefix", "left").select(
+        "prefix", F.coalesce("events", F.lit(0)).alias("events"), "first_seen", "last_seen"
+    )
+
+
+BLOCKLIST_HITS_SQL = f"""
+WITH {CLICKS_CTE_SQL},
+hits AS (
+  SELECT split_part(ip, '.', 1) || '.' || split_part(ip, '.', 2) AS prefix, env_ts FROM clicks
+  WHERE length(ip) - length(replace(ip, '.', '')) = 3
+)
+SELECT b.prefix, count(h.env_ts) AS events, min(h.env_ts) AS first_seen, max(h.env_ts) AS last_seen
+FROM (SELECT DISTINCT prefix FROM ip_blocklist WHERE prefix IS NOT NULL) b LEFT JOIN hits h USING (prefix) GROUP BY b.prefix
+"""
