@@ -114,6 +114,52 @@ FROM keys k LEFT JOIN cur c USING (group_id, topic, "partition") LEFT JOIN ends
 """
 
 
+def lag_history(log_df: DataFrame, commits: DataFrame) -> DataFrame:
+    """Lag at every commit: the log end at the commit's time minus its offset.
+
+    An as-of join without pairing rows: records and commits are merged into
+    one time order per partition, and each commit takes the largest record
+    offset at or before its time (records first on equal times).  The merge
+    runs on the range-split operator, so a busy partition is never read by a
+    single task.
+    """
+    records = distinct_records(log_df.select("topic", "partition", "offset", "timestamp")).select(
+        "topic", "partition", F.col("timestamp").alias("at"), F.lit(0).alias("_kind"), F.col("offset").alias("_offset"),
+        F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("bigint").alias("committed_offset"),
+    )
+    marks = commits.select("group_id", "topic", "partition", "committed_offset", "committed_at").distinct().select(
+        "topic", "partition", F.col("committed_at").alias("at"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_offset"),
+        "group_id", "committed_offset",
+    )
+    order = [F.col(c).asc_nulls_first() for c in ["topic", "partition", "at", "_kind", "_offset", "group_id", "committed_offset"]]
+    merged = max_before(records.unionByName(marks), ["topic", "partition"], order, "_offset", "_last")
+    return merged.where(F.col("_kind") == 1).select(
+        "group_id",
+        "topic",
+        "partition",
+        F.col("at").alias("committed_at"),
+        "committed_offset",
+        (F.col("_last") + 1).alias("log_end_offset"),
+        (F.col("_last") + 1 - F.col("committed_offset")).alias("lag"),
+    )
+
+
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of every group and partition at each of its commits."""
+    return lag_history(click_log(spark, tables_dir), table(spark, tables_dir, "offset_commits"))
+
+
+CONSUMER_LAG_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM click_log),
+c AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, committed_at FROM offset_commits)
+SELECT c.group_id, c.topic, c."partition", c.committed_at, c.committed_offset,
+  (SELECT max(r."offset") + 1 FROM r WHERE r.topic = c.topic AND r."partition" = c."partition" AND r."timestamp" <= c.committed_at) AS log_end_offset,
+  (SELECT max(r."offset") + 1 FROM r WHERE r.topic = c.topic AND r."partition" = c."partition" AND r."timestamp" <= c.committed_at)
+    - c.committed_offset AS lag
+FROM c
+"""
+
+
 def changelog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the count changelog that hold an 8-byte count, once each."""
     raw = read_topic(spark, table_path(tables_dir, "count_log"), binary_value=True)
