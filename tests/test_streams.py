@@ -74,3 +74,14 @@ def test_resumable_copy_holds_each_record_once_after_lost_progress(spark, data_r
     got = spark.read.parquet(out).select(*cols).collect()
     expected = spark.read.parquet(os.path.join(tables, "click_log.parquet")).select(*cols).distinct().collect()
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_late_marks_carry_stream_time_across_batches(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "late")
+    staged = _split_topic(tables, "click_log", feed, 3)
+    for p in staged:
+        _release(p)
+        got = streams.stream_late_records(spark, feed, work_dir=work)
+    expected = logs.late_record_split(spark, tables, outputs=str(tmp_path / "split"))
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())

@@ -20,7 +20,7 @@ from tidelog.functions.clicks import action_label, is_blocked_ip, metric_name
 from tidelog.operators import clicks as ops
 from tidelog.plans.clickstream import ACTION_COUNTS_SQL, DOMAIN_COST_STATS_SQL, PARSE_CLICKS_SQL, PARSED_COLUMNS
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG
-from tidelog.plans.logs import LOG_COMPACTION_SQL
+from tidelog.plans.logs import LATE_RECORD_SPLIT_SQL, LOG_COMPACTION_SQL
 from tidelog.session import new_work_dir
 from tidelog.sources.topics import ENVELOPE_SCHEMA, distinct_records, read_topic_stream
 from tidelog.streaming import sinks
@@ -190,6 +190,25 @@ def stream_latest_per_key(spark: SparkSession, tables_dir: str, work_dir: str |
     )
 
 
+def stream_late_records(
+    spark: SparkSession, tables_dir: str, size_seconds: int = 10, grace_seconds: int = 0, work_dir: str | None = None, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
+    """Records marked late as they stream in, by the per-partition stream-time rule.
+
+    A stateful operator keeps each partition's stream time between
+    micro-batches, so the marks match the batch replay
+    (``late_record_split``) as long as each partition's records arrive in
+    offset order.
+    """
+    from tidelog.streaming.stateful import mark_late_records
+
+    ids = distinct_records(topic_stream(spark, tables_dir).select("topic", "partition", "offset", "timestamp"))
+    marked = mark_late_records(ids, size_seconds, grace_seconds).select(
+        "partition", "offset", "timestamp", "window_start", "window_end", "late"
+    )
+    return _job(spark, marked, "late-stream", "append", sinks.read_appended, work_dir, trigger, name="late_records")
+
+
 def resumable_copy(spark: SparkSession, source_folder: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start an incremental copy of a topic folder into ``output``.
 
@@ -267,6 +286,8 @@ WITH {CLICKS_CTE_SQL}
 SELECT domain AS key, unhex(lpad(hex(count(*)), 16, '0')) AS value FROM clicks WHERE is_valid AND domain IS NOT NULL GROUP BY domain
 """
 
+STREAM_LATE_RECORDS_SQL = LATE_RECORD_SPLIT_SQL
+
 STREAM_DOMAIN_COUNTS_SQL = f"""
 WITH {CLICKS_CTE_SQL}
 SELECT domain, count(*) AS events FROM clicks WHERE is_valid GROUP BY domain

@@ -1,0 +1,74 @@
+"""Custom stateful stream operators built on ``applyInPandasWithState``."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+# Ship the state function to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LATE_OUTPUT = "topic string, partition int, offset bigint, ts_us bigint, window_start_us bigint, late boolean"
+LATE_STATE = "stream_time_us bigint"
+
+
+def _late_marker(size_us: int, grace_us: int):
+    def mark(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
+        ts = pdf["ts_us"].to_numpy(dtype="int64")
+        seen = state.get[0] if state.exists else None
+        running = np.maximum.accumulate(ts)
+        before = np.empty(len(ts), dtype="float64")
+        before[0] = np.nan if seen is None else seen
+        before[1:] = running[:-1]
+        if seen is not None:
+            before = np.fmax(before, seen)
+        starts = ts - np.mod(ts, size_us)
+        late = (starts + size_us + grace_us) <= before
+        state.update((int(running[-1] if seen is None else max(seen, running[-1])),))
+        yield pd.DataFrame(
+            {
+                "topic": pdf["topic"],
+                "partition": pdf["partition"],
+                "offset": pdf["offset"],
+                "ts_us": ts,
+                "window_start_us": starts,
+                "late": np.where(np.isnan(before), False, late),
+            }
+        )
+
+    return mark
+
+
+def mark_late_records(records: DataFrame, size_seconds: int = 10, grace_seconds: int = 0) -> DataFrame:
+    """Mark each streamed record that arrives after its tumbling window closed.
+
+    State per (topic, partition) is the stream time: the largest envelope
+    time seen so far.  Each micro-batch's records of a partition are taken in
+    offset order; a record is late when its window end plus the grace is at
+    or before the stream time of the records before it.
+    """
+    narrow = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
+    marked = narrow.groupBy("topic", "partition").applyInPandasWithState(
+        _late_marker(size_seconds * 1_000_000, grace_seconds * 1_000_000),
+        LATE_OUTPUT,
+        LATE_STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return marked.select(
+        "topic",
+        "partition",
+        "offset",
+        F.timestamp_micros("ts_us").alias("timestamp"),
+        F.timestamp_micros("window_start_us").alias("window_start"),
+        F.timestamp_micros(F.col("window_start_us") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
+        "late",
+    )
