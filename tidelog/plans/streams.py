@@ -20,6 +20,7 @@ from tidelog.functions.clicks import action_label, is_blocked_ip, metric_name
 from tidelog.operators import clicks as ops
 from tidelog.plans.clickstream import ACTION_COUNTS_SQL, DOMAIN_COST_STATS_SQL, PARSE_CLICKS_SQL, PARSED_COLUMNS
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG
+from tidelog.plans.fraud import BLOCKLIST_KEEP_SQL
 from tidelog.plans.logs import LATE_RECORD_SPLIT_SQL, LOG_COMPACTION_SQL
 from tidelog.session import new_work_dir
 from tidelog.sources.topics import ENVELOPE_SCHEMA, distinct_records, read_topic_stream
@@ -121,6 +122,20 @@ def fraud_stream_alerts(
     return _job(spark, flagged, "fraud-alerts", "append", sinks.read_appended, work_dir, trigger, name="fraud_alerts")
 
 
+def stream_blocklist_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
+    """Events matching the blocklist table, screened as they arrive.
+
+    A stream-static semi join on the two-part prefix: the blocklist is a
+    table, read again for every micro-batch, so prefixes added while the
+    stream runs apply from the next batch on.
+    """
+    from tidelog.plans.fraud import blocklist_prefixes, screen
+
+    c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key", "value"], fields=["ip"])
+    hits = screen(c, blocklist_prefixes(spark, tables_dir), keep_matches=True).select("partition", "offset", "key", "value", "ip")
+    return _job(spark, hits, "blocklist-alerts", "append", sinks.read_appended, work_dir, trigger, name="blocklist_alerts")
+
+
 def fraud_detection_app(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Forward every valid flagged record, key and value unchanged, to the ``fraud`` topic."""
     c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key", "value"], fields=["ip"], validity=True)
@@ -287,6 +302,7 @@ SELECT domain AS key, unhex(lpad(hex(count(*)), 16, '0')) AS value FROM clicks W
 """
 
 STREAM_LATE_RECORDS_SQL = LATE_RECORD_SPLIT_SQL
+STREAM_BLOCKLIST_ALERTS_SQL = BLOCKLIST_KEEP_SQL
 
 STREAM_DOMAIN_COUNTS_SQL = f"""
 WITH {CLICKS_CTE_SQL}
