@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import ip_prefix, is_blocked_ip
@@ -159,3 +159,38 @@ hits AS (
 SELECT b.prefix, count(h.env_ts) AS events, min(h.env_ts) AS first_seen, max(h.env_ts) AS last_seen
 FROM (SELECT DISTINCT prefix FROM ip_blocklist WHERE prefix IS NOT NULL) b LEFT JOIN hits h USING (prefix) GROUP BY b.prefix
 """
+
+
+def fraud_users(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per UTC day, the k users with the most flagged events, with their share of all their events.
+
+    Counts are combined per (day, user) before any ranking; the ranking is a
+    salted two-phase top-k, so a day with very many users is never ranked in
+    one task.
+    """
+    from tidelog.operators.ordering import top_n_per_key
+
+    c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["ip", "user"])
+    per_user = (
+        c.where(F.col("user").isNotNull())
+        .groupBy(F.to_date("arrived").alias("day"), "user")
+        .agg(F.count_if(is_blocked_ip(F.col("ip"))).alias("fraud_events"), F.count(F.lit(1)).alias("events"))
+        .where(F.col("fraud_events") > 0)
+        .withColumn("fraud_share", F.col("fraud_events") / F.col("events"))
+    )
+    order = [F.col("fraud_events").desc(), F.col("user").asc()]
+    top = top_n_per_key(per_user, ["day"], order, k)
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(*order))
+    return top.select("day", rank.cast("int").alias("rank"), "user", "fraud_events", "events", "fraud_share")
+
+
+FRAUD_USERS_SQL = f"""
+WITH {CLICKS_CTE_SQL},
+u AS (
+  SELECT CAST(env_ts AS DATE) AS day, "user", count(*) FILTER (WHERE {DUCKDB_FRAUD_FLAG}) AS fraud_events, count(*) AS events
+  FROM clicks WHERE "user" IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY fraud_events DESC, "user") AS INTEGER) AS rank, "user",
+  fraud_events, events, fraud_events / events AS fraud_share
+FROM u WHERE fraud_events > 0 QUALIFY rank <= 5
+"""
