@@ -33,6 +33,36 @@ SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
 ) WHERE value IS NOT NULL
 """
 
+def compaction_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition of the keyed topic: records, records kept by full compaction, and the share removed."""
+    log_df = update_log(spark, tables_dir)
+    records = distinct_records(log_df.select("topic", "partition", "offset")).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    kept = latest_per_key(log_df, KEYED).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("kept"))
+    joined = records.join(kept, ["topic", "partition"], "left").withColumn("kept", F.coalesce("kept", F.lit(0)).cast("bigint"))
+    return joined.select(
+        "topic",
+        "partition",
+        "records",
+        "kept",
+        (F.col("records") - F.col("kept")).alias("removed"),
+        ((F.col("records") - F.col("kept")) / F.col("records")).alias("removed_share"),
+    )
+
+
+COMPACTION_SAVINGS_SQL = """
+WITH r AS (SELECT topic, "partition", count(*) AS records FROM (SELECT DISTINCT topic, "partition", "offset" FROM update_log) GROUP BY ALL),
+k AS (
+  SELECT topic, "partition", count(*) AS kept FROM (
+    SELECT * FROM update_log QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1
+  ) WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT r.topic, r."partition", r.records, COALESCE(k.kept, 0) AS kept, r.records - COALESCE(k.kept, 0) AS removed,
+  (r.records - COALESCE(k.kept, 0)) / r.records AS removed_share
+FROM r LEFT JOIN k USING (topic, "partition")
+"""
+
 # Default cutoff instant for partial compaction.
 DEFAULT_CUTOFF_AT = "2025-06-08 00:00:00"
 
