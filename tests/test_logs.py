@@ -55,6 +55,8 @@ def test_key_placement_matches_the_guide_sample(spark):
 
 
 def test_consumer_lag_reports_zero_lag_and_uncommitted_partitions(spark):
+    # Made-up log ends and commits: one stale commit, one partition never
+    # committed and one commit for a partition the log does not have.
     log = spark.createDataFrame([("t", 0, 8), ("t", 1, 30), ("t", 2, 4)], "topic string, partition int, offset bigint")
     commits = spark.createDataFrame(
         [("g", "t", 0, 9, 1), ("g", "t", 1, 31, 1), ("g", "t", 1, 20, 0), ("g", "t", 10, 5, 0)],

@@ -55,6 +55,7 @@ def test_python_user_function_agrees_with_column_rule(spark):
 
 
 def test_wrongly_typed_fields_are_null_and_partial_objects_keep_the_rest(spark):
+    # Made-up payloads with a numeric ip and a quoted or text cost.
     df = spark.createDataFrame(
         [('{"ip":123,"domain":"a.example","cost":"5"}',), ('{"ip":"4.4.1.1","cost":"x","domain":"b.example"}',)], "value string"
     )
@@ -95,17 +96,20 @@ def test_big_endian_counts_round_trip(spark, n):
 
 
 def test_only_eight_byte_values_hold_a_count(spark):
+    # Made-up values: four bytes, null, and eight zero bytes.
     df = spark.createDataFrame([(bytearray(b"\x00\x00\x00\x05"),), (None,), (bytearray(8),)], "b binary")
     assert [r.v for r in df.select(bytes_to_long(F.col("b")).alias("v")).collect()] == [None, None, 0]
 
 
 def test_csv_quotes_only_when_needed(spark):
+    # A made-up row with a comma, a leading space, quotes and a null.
     df = spark.createDataFrame([(1, 'a,b', ' x', 'say "hi"', None)], "t bigint, a string, b string, c string, d string")
     line = df.select(csv_line(*[F.col(c) for c in df.columns]).alias("l")).first().l
     assert line == '1,"a,b", x,"say ""hi""",'
 
 
 def test_console_template(spark):
+    # A made-up record with a null key and a non-ASCII value.
     df = spark.createDataFrame([("t", 3, 7, None, "héllo")], "topic string, partition int, offset bigint, key string, value string")
     line = df.select(format_record().alias("l")).first().l
     assert line == "t [3] at offset 7: key : héllo (6 bytes)"
