@@ -48,6 +48,11 @@ def _job(
     transform=None,
     output: str = "out",
 ) -> DataFrame | StreamingQuery:
+    """Run ``df`` into a batch-keyed sink under ``work_dir`` (a new folder by default).
+
+    With a trigger the started query is returned; otherwise the available
+    input is drained and ``read`` turns the sink back into a table.
+    """
     base = work_dir or new_work_dir(spark, purpose)
     out, checkpoint = f"{base}/{output}", f"{base}/checkpoint"
     use_rocksdb_state(spark)
