@@ -86,6 +86,27 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, st
     return decode_envelope(raw)
 
 
+def read_kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "latest", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Unbounded read of a live topic through Spark's Kafka connector.
+
+    ``starting`` is ``earliest`` (replay) or ``latest`` (only records that
+    arrive after the start), or a JSON object of per-partition offsets for a
+    seek; a restart with a checkpoint resumes from saved progress instead.
+    Needs the ``spark-sql-kafka`` package on the cluster.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return decode_envelope(reader.load())
+
+
 def read_topic_stream(
     spark: SparkSession,
     folder: str,

@@ -100,3 +100,25 @@ def keyed_insert_writer(
         rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     return write
+
+
+def kafka_writer(bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function publishing each batch's ``key`` and ``value`` to a live topic.
+
+    Producer settings (``kafka.acks``, ``kafka.retries``, ...) pass through.
+    Delivery is at least once: a retried batch is sent again.  Needs the
+    ``spark-sql-kafka`` package on the cluster.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = (
+            batch.select(F.col("key").cast("string"), F.col("value"))
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+        )
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+
+    return write
