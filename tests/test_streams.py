@@ -102,3 +102,17 @@ def test_bounded_dedup_horizon_keeps_results_within_the_horizon(spark, data_root
     finally:
         spark.conf.unset(DEDUP_HORIZON_CONF)
     assert as_multiset(got.collect()) == as_multiset(clickstream.action_counts(spark, tables).collect())
+
+
+def test_foreach_runs_once_per_streamed_row(spark, data_root, tmp_path):
+    from tidelog.streaming.jobs import start_foreach
+
+    tables = os.path.join(data_root, "sf0.001")
+    counter = spark.sparkContext.accumulator(0)
+
+    def effect(_row):
+        counter.add(1)
+
+    rows = streams.topic_stream(spark, tables).select("offset")
+    start_foreach(rows, effect, str(tmp_path / "ck")).awaitTermination()
+    assert counter.value == spark.read.parquet(os.path.join(tables, "click_log.parquet")).count()

@@ -58,3 +58,18 @@ def run_to_end(
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+def start_foreach(
+    df: DataFrame, action: Callable[[object], None], checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Run a side effect for every row of a stream on the executors.
+
+    ``action`` is called once per row (``writeStream.foreach``); after a
+    failure a batch may be replayed, so the effect should be idempotent.
+    """
+    writer = df.writeStream.foreach(action).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
