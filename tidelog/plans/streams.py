@@ -20,12 +20,14 @@ from tidelog.functions.clicks import action_label, is_blocked_ip, metric_name
 from tidelog.operators import clicks as ops
 from tidelog.plans.clickstream import ACTION_COUNTS_SQL, DOMAIN_COST_STATS_SQL, PARSE_CLICKS_SQL, PARSED_COLUMNS
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG
-from tidelog.plans.fraud import BLOCKLIST_KEEP_SQL
+from tidelog.plans.fraud import BLOCKLIST_KEEP_SQL, blocklist_prefixes, screen
 from tidelog.plans.logs import LATE_RECORD_SPLIT_SQL, LOG_COMPACTION_SQL
 from tidelog.session import new_work_dir
+from tidelog.sources.files import number_lines, relative_name
 from tidelog.sources.topics import ENVELOPE_SCHEMA, distinct_records, read_topic_stream
 from tidelog.streaming import sinks
 from tidelog.streaming.jobs import run_to_end, start, use_rocksdb_state
+from tidelog.streaming.stateful import mark_late_records
 
 # Cadence of the live jobs.
 EVERY_3_SECONDS = {"processingTime": "3 seconds"}
@@ -134,8 +136,6 @@ def stream_blocklist_alerts(spark: SparkSession, tables_dir: str, work_dir: str
     table, read again for every micro-batch, so prefixes added while the
     stream runs apply from the next batch on.
     """
-    from tidelog.plans.fraud import blocklist_prefixes, screen
-
     c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key", "value"], fields=["ip"])
     hits = screen(c, blocklist_prefixes(spark, tables_dir), keep_matches=True).select("partition", "offset", "key", "value", "ip")
     return _job(spark, hits, "blocklist-alerts", "append", sinks.read_appended, work_dir, trigger, name="blocklist_alerts")
@@ -220,8 +220,6 @@ def stream_late_records(
     (``late_record_split``) as long as each partition's records arrive in
     offset order.
     """
-    from tidelog.streaming.stateful import mark_late_records
-
     ids = distinct_records(topic_stream(spark, tables_dir).select("topic", "partition", "offset", "timestamp"))
     marked = mark_late_records(ids, size_seconds, grace_seconds).select(
         "partition", "offset", "timestamp", "window_start", "window_end", "late"
@@ -254,8 +252,6 @@ def file_lines_connector(spark: SparkSession, folder: str, output: str, checkpoi
     records to a folder named by the batch id, so a retried batch replaces
     its own output.
     """
-    from tidelog.sources.files import number_lines, relative_name
-
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     raw = reader.load(folder).select(
         relative_name(spark, folder).alias("file_name"),

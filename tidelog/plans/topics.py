@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import CLICK_FIELDS, STRING_FIELDS, metric_name
-from tidelog.functions.text import DEFAULT_RECORD_TEMPLATE, csv_line, format_record, json_object
+from tidelog.functions.text import CSV_OPTIONS, DEFAULT_RECORD_TEMPLATE, csv_line, format_record, json_object
 from tidelog.operators import clicks as ops
 from tidelog.operators.joins import broadcast_if_small
 from tidelog.operators.ordering import running_count, sequence_numbers, top_n_per_key
+from tidelog.operators.udfs import action_and_one, map_key_values
+from tidelog.plans.clickstream import register_click_view
 from tidelog.plans.common import CLICKS_CTE_SQL, click_log
 from tidelog.session import new_work_dir
 from tidelog.sources.sinks import publish, read_published
@@ -313,8 +315,6 @@ def clickstream_batch_report(spark: SparkSession, tables_dir: str, show: bool =
     per-action ``COUNT(action)`` report, and returns impressions and cost
     statistics per domain computed with SQL over the view.
     """
-    from tidelog.plans.clickstream import register_click_view
-
     log_df = click_log(spark, tables_dir)
     view = register_click_view(spark, log_df, "clickstream_view")
     if show:
@@ -332,8 +332,6 @@ def clickstream_batch_report(spark: SparkSession, tables_dir: str, show: bool =
 
 def udf_map(spark: SparkSession, tables_dir: str, fn: Callable[[str | None, str | None], tuple[str, int]] | None = None) -> DataFrame:
     """Map each record's (key, value) with a user function to a new key and integer value."""
-    from tidelog.operators.udfs import action_and_one, map_key_values
-
     records = distinct_records(click_log(spark, tables_dir).select("topic", "partition", "offset", "key", "value"))
     return map_key_values(records, fn or action_and_one).select("partition", "offset", "new_key", "new_value")
 
@@ -401,8 +399,6 @@ def clickstream_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     Checks the CSV round trip: every field, null and empty string included,
     comes back as it was written.
     """
-    from tidelog.functions.text import CSV_OPTIONS
-
     c = ops.clicks(click_log(spark, tables_dir), validity=True).where("is_valid")
     lines = c.select("partition", "offset", csv_line(*[F.col(f) for f in CLICK_FIELDS]).alias("line"))
     # An unquoted empty field is a null; a quoted one ("") is an empty string.
