@@ -14,6 +14,7 @@ from tidelog.functions.clicks import with_click_fields
 from tidelog.plans.clickstream import parse_clicks, sample_rows
 from tidelog.plans.topics import (
     clickstream_csv_publish,
+    compare_multisets,
     clickstream_json_publish,
     compressed_log_write,
     repartition_by_key,
@@ -84,3 +85,14 @@ def test_every_codec_reads_back_the_same_rows(spark, data_root, tmp_path):
     n = pq.read_metadata(os.path.join(tables, "click_log.parquet")).num_rows
     assert set(out) == {"none", "gzip", "snappy", "lz4", "zstd"}
     assert all(r.records == n and r.same_rows and r.bytes > 0 for r in out.values())
+
+
+def test_multiset_comparison_counts_repeats_and_nulls(spark):
+    # Made-up rows: a repeated row, a null field, and one changed value.
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
+    same = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k int, v string")
+    fewer = spark.createDataFrame([(1, "x"), (2, None)], "k int, v string")
+    changed = spark.createDataFrame([(1, "x"), (1, "x"), (2, "")], "k int, v string")
+    assert compare_multisets(a, same) == (3, 0)
+    assert compare_multisets(a, fewer) == (2, 1)
+    assert compare_multisets(a, changed) == (3, 2)

@@ -346,13 +346,28 @@ SELECT "partition", "offset", CASE WHEN is_valid AND action IS NOT NULL AND acti
 CODECS = ["none", "gzip", "snappy", "lz4", "zstd"]
 
 
+def compare_multisets(written: DataFrame, read: DataFrame) -> tuple[int, int]:
+    """Rows read, and distinct rows whose count differs between the two sides.
+
+    One aggregation grouped by all columns (nulls equal) counts every
+    distinct row on both sides; zero differing rows means equal multisets.
+    """
+    signed = written.withColumn("_side", F.lit(1)).unionByName(read.withColumn("_side", F.lit(-1)))
+    per_row = signed.groupBy(*written.columns).agg(
+        F.count_if(F.col("_side") == 1).alias("_written"), F.count_if(F.col("_side") == -1).alias("_read")
+    )
+    check = per_row.agg(F.sum("_read").alias("records"), F.count_if(F.col("_written") != F.col("_read")).alias("diff")).first()
+    return int(check["records"] or 0), int(check["diff"])
+
+
 def compressed_log_write(spark: SparkSession, tables_dir: str, codecs: list[str] | None = None, work_dir: str | None = None) -> DataFrame:
     """Write the whole log with each codec, read it back, and compare.
 
-    ``same_rows`` is an exact multiset comparison in one aggregation: every
-    row counts +1 on the written side and -1 on the read side, grouped by all
-    columns (nulls equal), and any non-zero group is a difference.  ``bytes``
-    is the size of the files written.
+    ``same_rows`` is an exact multiset comparison: every distinct row is
+    counted on the written and on the read side in one aggregation grouped
+    by all columns (nulls equal), and any difference in the two counts is a
+    mismatch; the same pass totals the rows read back.  ``bytes`` is the size
+    of the files written.
     """
     base = work_dir or new_work_dir(spark, "codecs")
     original = spark.read.parquet(table_path(tables_dir, "click_log"))
@@ -362,12 +377,9 @@ def compressed_log_write(spark: SparkSession, tables_dir: str, codecs: list[str]
         path = f"{base}/{codec}"
         original.write.mode("overwrite").option("compression", codec).parquet(path)
         back = spark.read.parquet(path)
-        records = back.count()
-        signed = original.withColumn("_side", F.lit(1)).unionByName(back.select(*cols).withColumn("_side", F.lit(-1)))
-        differing = signed.groupBy(*cols).agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0)
-        same = differing.limit(1).count() == 0
+        records, differing = compare_multisets(original, back.select(*cols))
         size = back.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
-        rows.append((codec, records, same, int(size or 0)))
+        rows.append((codec, records, differing == 0, int(size or 0)))
     return spark.createDataFrame(rows, "codec string, records bigint, same_rows boolean, bytes bigint")
 
 
