@@ -71,7 +71,11 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def keyed_insert_writer(
-    path: str, keys: list[str], partition_by: list[str], range_col: str | None = None
+    path: str,
+    keys: list[str],
+    partition_by: list[str],
+    range_col: str | None = None,
+    progress_path: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that inserts only rows whose key is new.
 
@@ -81,12 +85,18 @@ def keyed_insert_writer(
     so the check costs about as much as the batch, not the whole output.  A
     batch that is retried, or replayed after its progress was lost, finds
     its rows already present and adds nothing, so the output holds every key
-    once whatever the number of runs.
+    once whatever the number of runs.  With ``progress_path`` each batch also
+    records, per output partition, the largest ``range_col`` it handled.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates(keys)
+        if progress_path and range_col is not None:
+            progress = rows.groupBy(*partition_by).agg(F.max(range_col).alias(f"max_{range_col}"))
+            progress.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+                f"{progress_path}/batch-{batch_id:012d}"
+            )
         if _exists(spark, path):
             existing = spark.read.parquet(path).select(*keys)
             if range_col is not None:
