@@ -179,8 +179,8 @@ def exact_percentiles(
        bracket the wanted value;
     2. one pass counts the values below each bracket and keeps only the
        values inside it, a small share of the rows;
-    3. the wanted rank is picked inside each bracket with a window over the
-       bracketed values only.
+    3. the wanted rank is picked inside each bracket by a running count over
+       the bracket's distinct values, so ties never pile up in one task.
 
     Should a bracket miss its rank, that group is computed by
     :func:`ranked_percentiles`, which ranks all of its values.
@@ -234,8 +234,14 @@ def exact_percentiles(
     members = tagged.where(any_in).select(
         "_g", "_v", F.explode(F.array(*[F.when(inside[i], F.lit(i)) for i in range(len(names))])).alias("_i")
     ).where(F.col("_i").isNotNull())
-    ranked = members.withColumn("_k", F.row_number().over(Window.partitionBy("_g", "_i").orderBy("_v")))
-    picked = ranked.join(targets.where("_ok"), ["_g", "_i", "_k"])
+    # Equal values collapse to one row with their count before the running
+    # sum, so a bracket full of ties costs one row, not one row per value.
+    distinct_values = members.groupBy("_g", "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("_g", "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = distinct_values.withColumn("_cum", F.sum("_c").over(running))
+    picked = ranked.join(targets.where("_ok"), ["_g", "_i"]).where(
+        (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
+    )
     result = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)])
     missed = targets.where(~F.col("_ok")).select("_g").distinct()
     if missed.limit(1).count() > 0:
