@@ -107,11 +107,12 @@ def test_top_n_per_key(df, rows):
     assert got == expected
 
 
-def test_exact_percentiles_with_a_value_repeated_most_of_the_time(spark):
+@pytest.mark.parametrize("method", [exact_percentiles, ranked_percentiles])
+def test_exact_percentiles_with_a_value_repeated_most_of_the_time(spark, method):
     # Made-up latencies: 0 ms for two thirds of the rows.
     rows = [("g", 0.0)] * 400 + [("g", float(i)) for i in range(1, 201)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = exact_percentiles(df, ["k"], "v", {"p50": "0.5", "p75": "0.75", "p99": "0.99"}).first()
+    got = method(df, ["k"], "v", {"p50": "0.5", "p75": "0.75", "p99": "0.99"}).first()
     values = sorted(v for _, v in rows)
     n = len(values)
     assert (got.p50, got.p75, got.p99) == (values[int(0.5 * n) - 1], values[int(0.75 * n) - 1], values[int(0.99 * n) - 1])

@@ -83,21 +83,26 @@ def _key(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[Column], out: str = "running_count") -> DataFrame:
-    """Count of rows with the same key at or before each row, in ``order``."""
-    pos = with_positions(df.withColumn("_key", _key(keys)), order)
-    per_range = pos.groupBy(RANGE, "_key").agg(F.count(F.lit(1)).alias("_c"))
+def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str) -> DataFrame:
+    """Sum of ``value`` over the rows with the same key at or before each row, in ``order``."""
+    pos = with_positions(df.withColumn("_key", _key(keys)).withColumn("_amount", value), order)
+    per_range = pos.groupBy(RANGE, "_key").agg(F.sum("_amount").alias("_s"))
     earlier = Window.partitionBy("_key").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select(RANGE, "_key", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_carry"))
-    local = Window.partitionBy(RANGE, "_key").orderBy(POS)
+    carry = per_range.select(RANGE, "_key", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_carry"))
+    local = Window.partitionBy(RANGE, "_key").orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pos.withColumn("_local", F.row_number().over(local))
+        pos.withColumn("_local", F.sum("_amount").over(local))
         .join(carry, [RANGE, "_key"])
         .withColumn(out, (F.col("_carry") + F.col("_local")).cast("bigint"))
-        .drop("_key", "_carry", "_local", RANGE, POS)
+        .drop("_key", "_carry", "_local", "_amount", RANGE, POS)
     )
 
 
+def running_count(df: DataFrame, keys: list[str], order: list[Column], out: str = "running_count") -> DataFrame:
+    """Count of rows with the same key at or before each row, in ``order``."""
+    return running_total(df, keys, order, F.lit(1).cast("bigint"), out)
+
+
 def previous_value(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str) -> DataFrame:
     """The value of the previous row with the same key in ``order`` (null for the first)."""
     pos = with_positions(df.withColumn("_key", _key(keys)), order)
@@ -132,27 +137,25 @@ def max_before(df: DataFrame, keys: list[str], order: list[Column], value: str,
 def ranked_percentiles(
     df: DataFrame, groups: list[str], value: str, fractions: dict[str, float | str]
 ) -> DataFrame:
-    """Exact lower percentiles by ranking every value in one distributed sort.
-
-    The rows are sorted on ``(groups, value)`` into balanced ranges; the
-    value of rank ``ceil(q * n)`` is then picked by an equi-join on the global
-    position.  No group is ever gathered into one task.
+    """Exact lower percentiles by ranking every distinct value in one distributed sort.
+
+    Equal values are first collapsed to one row with their count (combined
+    map-side), so a value repeated very often is a single row.  A running
+    total of the counts over the sorted distinct values (range-split, see
+    :func:`running_total`) gives each value's last rank, and the value whose
+    ranks cover ``ceil(q * n)`` is picked.  No group is ever gathered into
+    one task.
     """
     base = df.select(*groups, value).where(F.col(value).isNotNull())
+    counted = base.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
-    pos = with_positions(base, order)
-    stats = pos.groupBy(*groups).agg(F.min(POS).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    wanted = []
-    for name, q in fractions.items():
-        fr = Fraction(str(q))
-        rank = F.greatest(F.lit(1), F.expr(f"(_n * {fr.numerator} + {fr.denominator - 1}) div {fr.denominator}"))
-        rank = F.least(rank, F.col("_n"))
-        wanted.append(F.struct(F.lit(name).alias("_q"), (F.col("_first") + rank - 1).alias(POS)))
-    targets = stats.select(*groups, F.explode(F.array(*wanted)).alias("_t")).select(*groups, "_t._q", f"_t.{POS}")
-    picked = pos.select(POS, value).join(broadcast_if_small(targets), POS)
-    return picked.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_q") == name, F.col(value))).alias(name) for name in fractions]
-    )
+    cum = running_total(counted, groups, order, F.col("_c"), "_cum").withColumn("_g", _key(groups))
+    sizes = cum.groupBy("_g").agg(F.max("_cum").alias("_n"))
+    wanted = [F.struct(F.lit(name).alias("_q"), _rank_of(q, "_n").alias("_r")) for name, q in fractions.items()]
+    targets = sizes.select("_g", F.explode(F.array(*wanted)).alias("_t")).select("_g", "_t._q", "_t._r")
+    picked = cum.join(broadcast_if_small(targets), "_g").where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r")))
+    result = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_q") == name, F.col(value))).alias(name) for name in fractions])
+    return result.select(*[F.col(f"_g.{g}").alias(g) for g in groups], *fractions)
 
 
 def _rank_of(q: str | float, n: str) -> Column:
