@@ -1,7 +1,8 @@
 """Order-dependent results without funnelling rows through one task.
 
-Running counts, sequence numbers, "previous value" and "largest earlier
-value" are window functions over an order.  A plain window partitioned by a
+Running counts and totals, sequence numbers, "previous value", "largest
+earlier value", exact percentiles and top-n per key are window functions
+over an order.  A plain window partitioned by a
 hot key (or not partitioned at all) puts that key's rows in one task.  Here
 the order is cut into contiguous ranges instead:
 
