@@ -14,17 +14,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
-Ask = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+Ask = Callable[..., tuple[np.ndarray, np.ndarray]]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """Columns block, id, rank and text of ``docs``, dealt by block, and the number of blocks.
+def in_blocks(docs: DataFrame, id_col: str, text_col: str, *also: Column, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """Columns block, id, rank, text and ``also`` of ``docs``, dealt by block, and the number of blocks.
 
     Ids are whole numbers.  ``rank`` puts documents in order of their id; those without one come last, by a hash
     of their text.  Rows with the same id share a block.
@@ -33,7 +33,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
     n = max(1, -(-size // block_bytes))
     text = F.coalesce(F.col(text_col), F.lit(""))
     rank = F.coalesce(F.col(id_col).cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62))
-    rows = docs.select(F.col(id_col).alias("id"), rank.alias("rank"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), rank.alias("rank"), text.alias("text"), *also)
     return rows.select(F.pmod(F.xxhash64("rank"), F.lit(n)).cast("int").alias("block"), "*").repartition(n, "block"), n
 
 
@@ -54,7 +54,7 @@ def from_planes(data: pa.Scalar) -> np.ndarray:
 def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: DataFrame | None = None) -> DataFrame:
     """Rows (block, part, reply) that answer what ``ask`` wants to know of each block's rows.
 
-    ``ask`` returns different keys in rising order and a value for each.  ``combine`` gets the keys and values of all
+    ``ask`` returns keys in rising order and a value for each.  ``combine`` gets the keys and values of all
     blocks for a range of keys, sorted by key, and returns one reply per entry.  Replies are
     unsigned 64-bit numbers; :func:`replies` puts those of a block together again.  With ``answers`` of an earlier question,
     ``ask`` gets its replies as a second argument.
