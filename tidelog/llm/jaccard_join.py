@@ -5,8 +5,9 @@ Comparing all pairs is out of the question, so documents are split into buckets
 share tokens.  A bucket that is still large is split again by another token, and again;
 small buckets are compared in full.  A token is one of 64 minimum hashes of a document, which
 two documents share as often as they share five-grams.  One split can part a similar pair, so it is
-repeated: eight independent runs, each branching into three when it goes deeper, miss about
-three of a million pairs at the threshold.
+repeated in eight independent runs, each branching into three when it goes deeper.  They miss about
+three of a million pairs at the threshold, and among thousands of similar documents, where a run takes one more token
+for all, three of ten thousand.
 
 Buckets are compared by their minimum hashes with a margin, and only say which documents could belong together.
 Within such a group all pairs are then measured exactly, on the full five-grams.  Groups of
@@ -33,7 +34,7 @@ TOKENS = 64
 MARGIN = 0.2  # an estimate from 64 tokens is off by more than this once in 30,000 times
 RUNS, BRANCHES, DEPTH = 8, 3, 3
 SMALL = 200  # members up to which a bucket is compared rather than split
-TILE = 400  # documents on each side of a comparison
+TILE = 1000  # documents on each side of a comparison
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -127,26 +128,41 @@ def bucket_edges(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *a]), "b": np.concatenate([np.zeros(0, np.int64), *b])})
 
 
-def split_keys(parent: Column, branches: int) -> Column:
-    """Keys of a document's next buckets: tokens chosen by the parent's key, so all its members choose alike."""
-    each = lambda k: F.pmod(F.xxhash64(parent, F.lit(k)), F.lit(TOKENS)).cast("int")
-    return F.array(*(F.xxhash64(parent, F.lit(k), F.element_at("tokens", each(k) + 1)) for k in range(branches)))
+def next_key(branch: int) -> Column:
+    """The key of a document's next bucket: a token chosen by the key so far, so all members choose alike."""
+    token = F.pmod(F.xxhash64("key", F.lit(branch)), F.lit(TOKENS)).cast("int")
+    return F.xxhash64("key", F.lit(branch), F.element_at("tokens", token + 1))
 
 
-def candidate_edges(sets: DataFrame, parts: int) -> DataFrame:
-    """Edges between sets that could be similar, from all runs and depths of the splitting."""
+def with_size(rows: DataFrame) -> DataFrame:
+    """``rows`` of buckets with two or more members, and that number."""
+    return rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+
+
+def buckets(sets: DataFrame) -> DataFrame:
+    """Rows (key, group, size) of all buckets to compare, from all runs and depths of the splitting.
+
+    A large bucket that one more token hardly divides is full of similar documents already: what that
+    token leaves together is compared, and only the others are split on.
+    """
     spread = F.array(*(F.xxhash64(F.lit(r), F.element_at("tokens", 1 + r * (TOKENS // RUNS))) for r in range(RUNS)))
-    level, found = sets.select("group", "tokens", F.explode(spread).alias("key")), []
-    for depth in range(1, DEPTH + 1):
-        sizes = level.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        level = level.join(sizes, "key")
-        if depth < DEPTH:
-            found.append(level.where(F.col("size") <= SMALL))
-            level = level.where(F.col("size") > SMALL).select("group", "tokens", F.explode(split_keys(F.col("key"), BRANCHES)).alias("key"))
-        else:
-            found.append(level)
-    buckets = found[0].unionByName(found[1]).unionByName(found[2])
-    dealt = tiles(buckets, "key", "group", "size").select("tile", "group", "tokens")
+    level = with_size(sets.select("group", F.explode(spread).alias("key"))).checkpoint()
+    found = level.where(F.col("size") <= SMALL)
+    for _ in range(DEPTH - 1):
+        large = level.where(F.col("size") > SMALL).join(sets.select("group", "tokens"), "group")
+        tried = large.select("group", "key", F.col("size").alias("before"), "tokens", next_key(0).alias("next"))
+        sizes = tried.groupBy("next").agg(F.count("*").alias("size"))
+        tried = tried.join(sizes, "next").withColumn("alike", F.col("size") >= F.col("before") / 2)
+        others = tried.where("not alike").select("group", F.explode(F.array(*(next_key(k) for k in range(BRANCHES)))).alias("key"))
+        found = found.unionByName(tried.where("alike").select(F.col("next").alias("key"), "group", "size"))
+        level = with_size(others).checkpoint()
+        found = found.unionByName(level.where(F.col("size") <= SMALL))
+    return found.unionByName(level.where(F.col("size") > SMALL))
+
+
+def candidate_edges(sets: DataFrame, parts: int) -> DataFrame:
+    """Edges between sets that could be similar."""
+    dealt = tiles(buckets(sets), "key", "group", "size").select("tile", "group").join(sets.select("group", "tokens"), "group")
     return dealt.groupBy(F.pmod("tile", F.lit(parts)).alias("part")).applyInArrow(bucket_edges, "a long, b long")
 
 
@@ -192,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     known = features(docs, id_col, text_col).checkpoint()
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), known.rdd.getNumPartitions())
-    sets = known.where("group is not null").groupBy("group").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("tokens").alias("tokens"))
+    sets = known.where("group is not null").groupBy("group").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("tokens").alias("tokens")).checkpoint()
     near = components(candidate_edges(sets, parts))
     sizes = near.groupBy("root").agg(F.count("*").alias("size"))
     wanted = near.join(sizes, "root").join(sets.select(F.col("group").alias("node"), "copies", "doc"), "node").select("doc", "root", "size", "copies", F.col("node").alias("group"))
