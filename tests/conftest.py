@@ -33,12 +33,11 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    active = SparkSession.getActiveSession()
+    if not (active and active.conf.get("spark.checkpoint.dir", None)):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidelog-ck-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run without a cluster: give the session a checkpoint folder only
-    # when none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidelog-ck-"))
     yield session
 
 

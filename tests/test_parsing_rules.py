@@ -35,6 +35,11 @@ PAYLOADS = [
     ('<html>{"action":"clicked"}</html>', False, "unknown"),
     ('{"ip":NaN,"action":"clicked"}', False, "unknown"),
     ('{"cost":-7,"action":"viewed","extra":{"ip":1}}', True, "viewed"),
+    ('{"action":"clicked"} and more', False, "unknown"),
+    ('{"action":"clicked"}{"action":"viewed"}', False, "unknown"),
+    ('{"action":"clicked"},{"action":"viewed"}', False, "unknown"),
+    ('{"action":"clicked"}]', False, "unknown"),
+    (' {"action":"clicked"} ', True, "clicked"),
 ]
 
 

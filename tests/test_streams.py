@@ -87,23 +87,6 @@ def test_late_marks_carry_stream_time_across_batches(spark, data_root, tmp_path)
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
 
 
-def test_bounded_dedup_horizon_keeps_results_within_the_horizon(spark, data_root, tmp_path):
-    from tidelog.sources.topics import DEDUP_HORIZON_CONF
-
-    tables = os.path.join(data_root, "sf0.001")
-    feed = str(tmp_path / "feed")
-    staged = _split_topic(tables, "click_log", feed, 2)
-    spark.conf.set(DEDUP_HORIZON_CONF, "2 days")
-    try:
-        work = str(tmp_path / "bounded")
-        for p in staged:
-            _release(p)
-            got = streams.stream_action_counts(spark, feed, work_dir=work)
-    finally:
-        spark.conf.unset(DEDUP_HORIZON_CONF)
-    assert as_multiset(got.collect()) == as_multiset(clickstream.action_counts(spark, tables).collect())
-
-
 def test_foreach_runs_once_per_streamed_row(spark, data_root, tmp_path):
     from tidelog.streaming.jobs import start_foreach
 

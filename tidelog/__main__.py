@@ -44,9 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing tables folder; see --list")
-    spark = build_session(args.master)
-    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = build_session(args.master, conf={"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None)
     result = queries[args.query](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -32,8 +32,6 @@ CLICK_TYPES = {
     "campaign": "string",
     "cost": "int",
 }
-# The three actions a click event carries.
-ACTIONS = ["clicked", "viewed", "blocked"]
 UNKNOWN_ACTION = "unknown"
 
 _CORRUPT = "_corrupt_record"
@@ -50,7 +48,12 @@ _JSON_OPTIONS = {
 
 def _parse_schema(fields: list[str], variant_strings: bool) -> str:
     kind = lambda f: "VARIANT" if (variant_strings and f in STRING_FIELDS) else CLICK_TYPES[f].upper()
-    return ", ".join([f"`{f}` {kind(f)}" for f in fields] + [f"`{_CORRUPT}` STRING"])
+    return f"v ARRAY<STRUCT<{', '.join(f'`{f}`: {kind(f)}' for f in fields)}>>, _end INT, `{_CORRUPT}` STRING"
+
+
+def _whole(value: str) -> Column:
+    # Spark's reader stops at the end of the first object.  Inside this frame, text after the object is an error.
+    return F.concat(F.lit('{"v":['), F.col(value), F.lit('],"_end":1}'))
 
 
 def _looks_non_string(text: Column) -> Column:
@@ -84,16 +87,16 @@ def with_click_fields(
     parse_fields = CLICK_FIELDS if validity else [f for f in CLICK_FIELDS if f in fields]
     checked = [f for f in parse_fields if f in STRING_FIELDS]
     fast, exact = "_click_text", "_click_exact"
-    parsed = df.withColumn(fast, F.from_json(F.col(value), _parse_schema(parse_fields, False), _JSON_OPTIONS))
-    p = F.col(fast)
+    parsed = df.withColumn(fast, F.from_json(_whole(value), _parse_schema(parse_fields, False), _JSON_OPTIONS))
+    p = F.get(F.col(fast)["v"], F.lit(0))
     suspect = {f: F.coalesce(_looks_non_string(p[f]), F.lit(False)) for f in checked}
     any_suspect = F.lit(False)
     for f in checked:
         any_suspect = any_suspect | suspect[f]
     if checked:
         schema = _parse_schema(checked, True)
-        parsed = parsed.withColumn(exact, F.when(any_suspect, F.from_json(F.col(value), schema, _JSON_OPTIONS)))
-    v = F.col(exact)
+        parsed = parsed.withColumn(exact, F.when(any_suspect, F.from_json(_whole(value), schema, _JSON_OPTIONS)))
+    v = F.get(F.col(exact)["v"], F.lit(0))
 
     def typed(f: str) -> Column:
         if f not in STRING_FIELDS:
@@ -104,7 +107,7 @@ def with_click_fields(
     out = [F.col(c) for c in df.columns if c not in fields and c != valid_col]
     out += [typed(f).cast(CLICK_TYPES[f]).alias(f) for f in fields]
     if validity:
-        ok = p.isNotNull() & p[_CORRUPT].isNull()
+        ok = p.isNotNull() & (F.size(F.col(fast)["v"]) == 1) & (F.col(fast)["_end"] == 1) & F.col(fast)[_CORRUPT].isNull()
         for f in checked:
             ok = ok & (~suspect[f] | v[f].isNull() | F.is_variant_null(v[f]) | (F.schema_of_variant(v[f]) == "STRING"))
         out.append(F.coalesce(ok, F.lit(False)).alias(valid_col))

@@ -40,33 +40,10 @@ def clicks(
         raise ValueError(f"envelope columns {clash} clash with payload fields; rename them")
     src = log.select(*[F.col(c).alias(rename.get(c, c)) for c in keep], F.col("value").alias("_payload"))
     out = [rename.get(c, c) for c in keep] + fields + (["is_valid"] if validity else [])
-    if dedupe and log.isStreaming:
-        # Carry the envelope time under its own name: it is the event time a
-        # bounded de-duplication horizon is measured in.
-        src = log.select(
-            *[F.col(c).alias(rename.get(c, c)) for c in keep], F.col("value").alias("_payload"), F.col("timestamp").alias("_arrival")
-        )
-        parsed = with_click_fields(src, value="_payload", fields=fields, validity=validity, barrier=barrier)
-        return distinct_records(parsed.select(*out, "_arrival"), event_time="_arrival").drop("_arrival")
-    if dedupe and _few_input_partitions(log):
-        # The scan yields fewer tasks than there are cores (one large file,
-        # say): de-duplicate the raw records first so that parsing runs after
-        # the shuffle on all cores, with one shuffle instead of two.
-        spark = log.sparkSession
-        cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        src = distinct_records(src, cores)
-        return with_click_fields(src, value="_payload", fields=fields, validity=validity, barrier=barrier).select(*out)
     parsed = with_click_fields(src, value="_payload", fields=fields, validity=validity, barrier=barrier).select(*out)
     return distinct_records(parsed) if dedupe else parsed
 
 
-def _few_input_partitions(df: DataFrame) -> bool:
-    if df.isStreaming:
-        return False
-    spark = df.sparkSession
-    return df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-
-
 def cost_stats(clicks_df: DataFrame) -> DataFrame:
     """Impressions and min / mean / max cost per payload domain (null domain included)."""
     return clicks_df.groupBy("domain").agg(

@@ -25,7 +25,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.operators.joins import broadcast_if_small
 from tidelog.session import checkpoint_root
 
 RANGE = "_range"
@@ -154,7 +153,7 @@ def ranked_percentiles(
     sizes = cum.groupBy("_g").agg(F.max("_cum").alias("_n"))
     wanted = [F.struct(F.lit(name).alias("_q"), _rank_of(q, "_n").alias("_r")) for name, q in fractions.items()]
     targets = sizes.select("_g", F.explode(F.array(*wanted)).alias("_t")).select("_g", "_t._q", "_t._r")
-    picked = cum.join(broadcast_if_small(targets), "_g").where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r")))
+    picked = cum.join(targets, "_g").where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r")))
     result = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_q") == name, F.col(value))).alias(name) for name in fractions])
     return result.select(*[F.col(f"_g.{g}").alias(g) for g in groups], *fractions)
 
@@ -209,7 +208,7 @@ def exact_percentiles(
         lo = F.col("_min") if q - delta <= 0 else F.col("_b")[2 * i].cast(base.schema["_v"].dataType)
         hi = F.col("_max") if q + delta >= 1 else F.col("_b")[2 * i + 1].cast(base.schema["_v"].dataType)
         bracket += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), _rank_of(fractions[name], "_n").alias(f"_r{i}")]
-    brackets = broadcast_if_small(stats.select(*bracket))
+    brackets = stats.select(*bracket)
     tagged = base.join(brackets, "_g")
     inside = [(F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")) for i in range(len(names))]
     counts = tagged.groupBy("_g").agg(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import CLICK_FIELDS, action_label
+from tidelog.functions.times import utc_hour
 from tidelog.operators import clicks as ops
 from tidelog.operators.ordering import sequence_numbers
 from tidelog.plans.common import CLICKS_CTE_SQL, click_log
 from tidelog.session import new_work_dir
-from tidelog.sources.topics import distinct_records
+from tidelog.sources.topics import RECORD_ID, distinct_records
 
 log = logging.getLogger(__name__)
 
@@ -162,7 +163,7 @@ SELECT row_number() OVER (ORDER BY domain ASC NULLS FIRST, action ASC NULLS FIRS
 def hourly_click_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click ratio per domain and UTC hour of the envelope time (valid records)."""
     c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], fields=["domain", "action"], validity=True)
-    c = c.where("is_valid").withColumn("hour_start", F.date_trunc("hour", "timestamp"))
+    c = c.where("is_valid").withColumn("hour_start", utc_hour("timestamp"))
     return ops.click_ratio(c, by=["domain", "hour_start"]).select("domain", "hour_start", "clicks", "events", "click_ratio")
 
 
@@ -230,14 +231,16 @@ def split_malformed(spark: SparkSession, tables_dir: str, quarantine_path: str |
     """Every record with ``is_valid``; rejected records go to a quarantine table.
 
     The quarantine (``quarantine_path``, by default a new folder under the
-    checkpoint root) receives each rejected record's raw key and value; the
-    valid side is :func:`split_valid_and_rejected`'s parsed records.
+    checkpoint root) receives each rejected record's raw key and value in its folder
+    ``rejected``; valid records go on with their parsed fields in ``valid``.  A rerun replaces both.
     """
-    c = ops.clicks(click_log(spark, tables_dir), envelope=["key", "value"], fields=[], validity=True)
+    valid, rejected = split_valid_and_rejected(click_log(spark, tables_dir))
     target = quarantine_path or new_work_dir(spark, "quarantine")
-    c.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value").write.mode("append").parquet(target)
-    log.info("rejected records quarantined in %s", target)
-    return c.select("topic", "partition", "offset", "is_valid")
+    valid.write.mode("overwrite").parquet(f"{target}/valid")
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    log.info("records split in %s", target)
+    sides = [spark.read.parquet(f"{target}/{side}").select(*RECORD_ID, F.lit(side == "valid").alias("is_valid")) for side in ("valid", "rejected")]
+    return sides[0].unionAll(sides[1])
 
 
 SPLIT_MALFORMED_SQL = f"""
@@ -248,31 +251,21 @@ SELECT topic, "partition", "offset", is_valid FROM clicks
 
 def split_valid_and_rejected(log_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid records with their parsed fields, and rejected records with raw key and value."""
-    c = ops.clicks(log_df, envelope=["key", "value", "timestamp"], validity=True)
+    c = ops.clicks(log_df, envelope=["key", "value", "timestamp"], rename={"timestamp": "arrived"}, validity=True)
     valid = c.where("is_valid").drop("is_valid", "value")
     rejected = c.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value")
     return valid, rejected
 
 
-def quarantine_rejects(log_df: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rejected records to a quarantine table and return the valid ones.
-
-    The job never stops on a malformed record: it is written aside with its
-    raw key and value, partitioned by topic, and processing goes on.
-    """
-    valid, rejected = split_valid_and_rejected(log_df)
-    rejected.write.mode("append").partitionBy("topic").parquet(quarantine_path)
-    return valid
-
-
 def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Each distinct record kept independently with probability ``fraction``.
 
-    The sample is drawn after de-duplication, so a record is kept or dropped
-    as a whole; the same seed on the same input gives the same rows.
+    A hash of the seed and the record's identity decides, so the same seed gives
+    the same rows however the input is stored or partitioned.
     """
-    records = distinct_records(click_log(spark, tables_dir))
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 30
+    chance = F.pmod(F.xxhash64(F.lit(seed), *RECORD_ID), F.lit(steps))
+    return distinct_records(click_log(spark, tables_dir).where(chance < int(fraction * steps)))
 
 
 def sql_view_query(spark: SparkSession, tables_dir: str, view: str = "clickstream_view") -> DataFrame:

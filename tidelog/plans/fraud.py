@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import ip_prefix, is_blocked_ip
+from tidelog.functions.times import utc_day, utc_hour
 from tidelog.operators import clicks as ops
-from tidelog.operators.joins import broadcast_if_small
 from tidelog.operators.ordering import top_n_per_key
 from tidelog.operators.udfs import fraud_udf_column
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG, click_log, table
@@ -56,7 +56,7 @@ FROM clicks WHERE {DUCKDB_FRAUD_FLAG} GROUP BY domain
 def hourly_fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour of envelope time, total and flagged events."""
     c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], fields=["ip"])
-    return c.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+    return c.groupBy(utc_hour("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(is_blocked_ip(F.col("ip"))).alias("fraud_records"),
     )
@@ -82,7 +82,7 @@ def screen(clicks_df: DataFrame, prefixes: DataFrame, keep_matches: bool) -> Dat
     measured size allows, and shuffled otherwise.
     """
     events = clicks_df.withColumn("_prefix", ip_prefix(F.col("ip")))
-    blocked = broadcast_if_small(prefixes.select(F.col("prefix").alias("_prefix")).distinct())
+    blocked = prefixes.select(F.col("prefix").alias("_prefix")).distinct()
     how = "left_semi" if keep_matches else "left_anti"
     return events.join(blocked, "_prefix", how).drop("_prefix")
 
@@ -138,7 +138,7 @@ def blocklist_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     only that small aggregate meets the blocklist; a listed prefix without
     hits reports 0 events.
     """
-    c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["ip"])
+    c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["ip"], barrier=True)
     per_prefix = (
         c.select(ip_prefix(F.col("ip")).alias("prefix"), "arrived")
         .where(F.col("prefix").isNotNull())
@@ -169,10 +169,10 @@ def fraud_users(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     salted two-phase top-k, so a day with very many users is never ranked in
     one task.
     """
-    c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["ip", "user"])
+    c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["ip", "user"], barrier=True)
     per_user = (
         c.where(F.col("user").isNotNull())
-        .groupBy(F.to_date("arrived").alias("day"), "user")
+        .groupBy(utc_day("arrived").alias("day"), "user")
         .agg(F.count_if(is_blocked_ip(F.col("ip"))).alias("fraud_events"), F.count(F.lit(1)).alias("events"))
         .where(F.col("fraud_events") > 0)
         .withColumn("fraud_share", F.col("fraud_events") / F.col("events"))

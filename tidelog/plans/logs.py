@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidelog.functions.binary import bytes_to_long
 from tidelog.functions.clicks import metric_name
 from tidelog.operators.compaction import compact_below, latest_per_key
-from tidelog.operators.joins import broadcast_if_small
 from tidelog.operators.ordering import max_before, previous_value
 from tidelog.plans.common import click_log, table
 from tidelog.session import new_work_dir
@@ -64,7 +63,7 @@ FROM r LEFT JOIN k USING (topic, "partition")
 """
 
 # Default cutoff instant for partial compaction.
-DEFAULT_CUTOFF_AT = "2025-06-08 00:00:00"
+DEFAULT_CUTOFF_AT = "2025-06-08 00:00:00Z"
 
 
 def default_cutoffs(log_df: DataFrame, at: str = DEFAULT_CUTOFF_AT) -> DataFrame:
@@ -78,7 +77,7 @@ def default_cutoffs(log_df: DataFrame, at: str = DEFAULT_CUTOFF_AT) -> DataFrame
 def partial_compaction(spark: SparkSession, tables_dir: str, cutoffs: DataFrame | None = None) -> DataFrame:
     """Compact below a cutoff offset per partition; keep the tail whole."""
     log_df = update_log(spark, tables_dir)
-    cuts = broadcast_if_small(cutoffs if cutoffs is not None else default_cutoffs(log_df))
+    cuts = cutoffs if cutoffs is not None else default_cutoffs(log_df)
     return compact_below(log_df, cuts, KEYED)
 
 

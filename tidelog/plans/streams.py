@@ -34,8 +34,11 @@ EVERY_3_SECONDS = {"processingTime": "3 seconds"}
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, name: str = "click_log", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic table read as a stream: each new Parquet file is new records."""
-    return read_topic_stream(spark, tables_dir, f"{name}*.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
+    """A topic table read as a stream: each new Parquet file is new records.
+
+    The table is one file, a folder of files, or several of either whose names go on after a hyphen.
+    """
+    return read_topic_stream(spark, f"{tables_dir}/{name}{{,-*}}.parquet", "*.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
 
 
 def _job(
@@ -49,11 +52,12 @@ def _job(
     name: str | None = None,
     transform=None,
     output: str = "out",
+    cadence: dict | None = None,
 ) -> DataFrame | StreamingQuery:
     """Run ``df`` into a batch-keyed sink under ``work_dir`` (a new folder by default).
 
     With a trigger the started query is returned; otherwise the available
-    input is drained and ``read`` turns the sink back into a table.
+    input is drained, at ``cadence`` if the job has one, and ``read`` turns the sink back into a table.
     """
     base = work_dir or new_work_dir(spark, purpose)
     out, checkpoint = f"{base}/{output}", f"{base}/checkpoint"
@@ -61,7 +65,7 @@ def _job(
     sink = sinks.batch_writer(out, transform)
     if trigger is not None:
         return start(df, sink, checkpoint, mode, trigger, name)
-    run_to_end(df, sink, checkpoint, mode, name)
+    run_to_end(df, sink, checkpoint, mode, name, cadence)
     result = read(spark, out)
     if result is None:
         schema = transform(df).schema if transform else df.schema
@@ -76,13 +80,13 @@ def clickstream_stream_report(
     c = ops.clicks(topic_stream(spark, tables_dir), fields=["domain", "cost"])
     stats = ops.cost_stats(c)
     read = sinks.read_complete if mode == "complete" else (lambda s, p: sinks.read_state(s, p, ["domain"]))
-    return _job(spark, stats, "stream-report", mode, read, work_dir, trigger, name="clickstream_report")
+    return _job(spark, stats, "stream-report", mode, read, work_dir, trigger, name="clickstream_report", cadence=EVERY_3_SECONDS)
 
 
 def stream_parse(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Stateless parse of every record, appended once as it arrives."""
     c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key"]).select(*PARSED_COLUMNS)
-    return _job(spark, c, "stream-parse", "append", sinks.read_appended, work_dir, trigger, name="clickstream_parse")
+    return _job(spark, c, "stream-parse", "append", sinks.read_appended, work_dir, trigger, name="clickstream_parse", cadence=EVERY_3_SECONDS)
 
 
 def stream_action_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
@@ -100,12 +104,12 @@ def stream_tumbling_counts(
     The watermark trails the largest time seen by zero seconds: a record
     whose window has closed by the time its batch runs is dropped, and
     window state is evicted as time passes.  Re-read copies are removed with
-    the time in the key, so that state is evicted too.
+    the window in the key, so that their state lives as long as the window.
     """
     stream = topic_stream(spark, tables_dir).withWatermark("timestamp", "0 seconds")
-    stream = stream.dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    c = ops.clicks(stream, envelope=["timestamp"], rename={"timestamp": "arrived"}, fields=["action"], validity=True, dedupe=False)
-    labelled = c.select(action_label(F.col("is_valid"), F.col("action")).alias("action"), F.window("arrived", size).alias("w"))
+    stream = stream.withColumn("w", F.window("timestamp", size)).dropDuplicates(["topic", "partition", "offset", "w"])
+    c = ops.clicks(stream, envelope=["w"], fields=["action"], validity=True, dedupe=False)
+    labelled = c.select(action_label(F.col("is_valid"), F.col("action")).alias("action"), "w")
     counts = labelled.groupBy("action", "w").agg(F.count(F.lit(1)).alias("events")).select(
         "action", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events"
     )
@@ -126,19 +130,22 @@ def fraud_stream_alerts(
     """Every event whose IP has the blocked prefix 4.4, emitted as it arrives."""
     c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key"])
     flagged = c.where(is_blocked_ip(F.col("ip"), prefixes or ["4.4"])).select(*PARSED_COLUMNS)
-    return _job(spark, flagged, "fraud-alerts", "append", sinks.read_appended, work_dir, trigger, name="fraud_alerts")
+    return _job(spark, flagged, "fraud-alerts", "append", sinks.read_appended, work_dir, trigger, name="fraud_alerts", cadence=EVERY_3_SECONDS)
 
 
 def stream_blocklist_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Events matching the blocklist table, screened as they arrive.
 
-    A stream-static semi join on the two-part prefix: the blocklist is a
-    table, read again for every micro-batch, so prefixes added while the
-    stream runs apply from the next batch on.
+    The blocklist is a table, read again for every micro-batch, so prefixes
+    added while the stream runs apply from the next batch on.
     """
     c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key", "value"], fields=["ip"])
-    hits = screen(c, blocklist_prefixes(spark, tables_dir), keep_matches=True).select("partition", "offset", "key", "value", "ip")
-    return _job(spark, hits, "blocklist-alerts", "append", sinks.read_appended, work_dir, trigger, name="blocklist_alerts")
+
+    def hits(batch: DataFrame) -> DataFrame:
+        listed = blocklist_prefixes(batch.sparkSession, tables_dir)
+        return screen(batch, listed, keep_matches=True).select("partition", "offset", "key", "value", "ip")
+
+    return _job(spark, c, "blocklist-alerts", "append", sinks.read_appended, work_dir, trigger, name="blocklist_alerts", transform=hits)
 
 
 def fraud_detection_app(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:

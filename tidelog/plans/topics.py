@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tidelog.functions.clicks import CLICK_FIELDS, STRING_FIELDS, metric_name
 from tidelog.functions.text import CSV_OPTIONS, DEFAULT_RECORD_TEMPLATE, csv_line, format_record, json_object
 from tidelog.operators import clicks as ops
-from tidelog.operators.joins import broadcast_if_small
 from tidelog.operators.ordering import running_count, sequence_numbers, top_n_per_key
 from tidelog.operators.udfs import action_and_one, map_key_values
 from tidelog.plans.clickstream import register_click_view
@@ -71,7 +70,7 @@ QUALIFY row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset" DES
 """
 
 # Default start positions: records that arrived before this instant were read.
-DEFAULT_START_BEFORE = "2025-06-08 00:00:00"
+DEFAULT_START_BEFORE = "2025-06-08 00:00:00Z"
 
 
 def start_positions(log_df: DataFrame, before: str = DEFAULT_START_BEFORE) -> DataFrame:
@@ -91,7 +90,6 @@ def start_position_read(spark: SparkSession, tables_dir: str, at: str = "latest"
     if at != "latest":
         raise ValueError("at must be 'earliest' or 'latest'")
     pos = positions if positions is not None else start_positions(log_df)
-    pos = broadcast_if_small(pos)
     return distinct_records(filter_from_positions(log_df, pos))
 
 
@@ -185,19 +183,27 @@ FROM (SELECT DISTINCT topic, "partition", "offset", key FROM click_log) WHERE ke
 """
 
 
-def clickstream_json_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid click events as JSON values keyed by domain."""
+def _published(spark: SparkSession, rows: DataFrame, target: str | None) -> DataFrame:
+    """``rows`` after they were appended to an output topic, by default a new one, as read from it."""
+    target = target or new_work_dir(spark, "published")
+    publish(rows, target)
+    return read_published(spark, target)
+
+
+def clickstream_json_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Valid click events published as JSON values keyed by domain."""
     c = ops.clicks(click_log(spark, tables_dir), validity=True).where("is_valid")
-    return c.select(
+    rows = c.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         F.col("domain").alias("key"),
         json_object(*[F.col(f) for f in CLICK_FIELDS]).alias("value"),
     )
+    return _published(spark, rows, target)
 
 
-def clickstream_csv_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid click events as CSV lines keyed by their sequence number in arrival order."""
+def clickstream_csv_publish(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Valid click events published as CSV lines keyed by their sequence number in arrival order."""
     c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp"], rename={"timestamp": "arrived"}, validity=True)
     c = c.where("is_valid").select(
         "topic",
@@ -208,12 +214,13 @@ def clickstream_csv_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     order = [F.col(c).asc_nulls_first() for c in ["arrived", "partition", "offset", "topic"]]
     numbered = sequence_numbers(c, order, out="seq", start=0)
-    return numbered.select(
+    rows = numbered.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         F.col("seq").cast("string").alias("key"),
         "value",
     )
+    return _published(spark, rows, target)
 
 
 def foreach_numbering(

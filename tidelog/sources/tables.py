@@ -2,10 +2,9 @@
 
 A table lives in a folder with one sub-folder per version
 (``version=<n>``).  A merge reads the newest version, combines it with the
-incoming rows, and writes the result as the next version; Spark's output
-committer makes a version visible only once it is complete, so a failed
-merge leaves the previous version current and a rerun of the same merge
-produces the same state.
+incoming rows, and writes the result as the next version.  A version counts
+only once its ``_SUCCESS`` marker exists, which Spark writes last, so a merge that
+failed half-way leaves the previous version current, and a rerun replaces what it left.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
 
@@ -27,10 +25,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def current_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest committed version, or None for a new table."""
-    if not _exists(spark, path):
-        return None
-    row = spark.read.parquet(path).select(F.max(VERSION)).first()
-    return None if row is None or row[0] is None else int(row[0])
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{VERSION}=*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []), default=None)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,7 +35,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     v = current_version(spark, path)
     if v is None:
         return None
-    return spark.read.parquet(path).where(F.col(VERSION) == v).drop(VERSION)
+    return spark.read.parquet(f"{path}/{VERSION}={v}")
 
 
 def merge(

@@ -25,10 +25,6 @@ from pyspark.sql.types import (
 
 RECORD_ID = ["topic", "partition", "offset"]
 
-# Session setting: when set (for example "1 day"), streams keep re-read
-# copies apart only within this horizon of event time, which bounds the
-# de-duplication state; records later than the horizon are dropped.
-DEDUP_HORIZON_CONF = "tidelog.streaming.dedupHorizon"
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 ENVELOPE_SCHEMA = StructType(
@@ -121,7 +117,7 @@ def read_topic_stream(
     return decode_envelope(reader.parquet(folder), binary_value=isinstance(schema["value"].dataType, BinaryType))
 
 
-def distinct_records(log: DataFrame, num_partitions: int | None = None, event_time: str = "timestamp") -> DataFrame:
+def distinct_records(log: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One row per record identity; re-read copies of a record collapse.
 
     Copies are equal in every column (and so in anything computed from
@@ -129,14 +125,9 @@ def distinct_records(log: DataFrame, num_partitions: int | None = None, event_ti
     runs as a hash aggregate with map-side combining; project the columns you
     need before calling it so the shuffle stays narrow.
 
-    A stream keeps only the identity in its de-duplication state.  That state
-    grows with the log; with the session setting ``DEDUP_HORIZON_CONF`` it is
-    bounded to a horizon of ``event_time`` instead.
+    A stream keeps the identity of every record in its de-duplication state.
     """
     if log.isStreaming:
-        horizon = log.sparkSession.conf.get(DEDUP_HORIZON_CONF, None)
-        if horizon and event_time in log.columns:
-            return log.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(RECORD_ID)
         return log.dropDuplicates(RECORD_ID)
     # Hash-partitioning on the identity already clusters equal rows, so the
     # distinct runs without a second exchange and without a map-side

@@ -52,10 +52,17 @@ def run_to_end(
     checkpoint: str,
     mode: str = "update",
     name: str | None = None,
+    cadence: dict | None = None,
 ) -> None:
-    """Drain the available input through the job and wait for it to stop."""
-    q = start(df, sink, checkpoint, mode, None, name)
-    q.awaitTermination()
+    """Drain the available input through the job and wait for it to stop; with ``cadence``, on that trigger."""
+    q = start(df, sink, checkpoint, mode, cadence, name)
+    if cadence:
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    else:
+        q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
