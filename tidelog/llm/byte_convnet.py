@@ -30,7 +30,7 @@ class Shape:
     chunk: int = 512
     step: int = 448  # from one chunk to the next, so they overlap by an eighth
     embedding: int = 6
-    width: int = 6
+    width: int = 6  # of a filter, a multiple of the stride, as is the chunk
     stride: int = 2  # bytes from one place of a filter to the next
     filters: int = 16
     hidden: int = 16
@@ -79,19 +79,26 @@ class Network:
             "out_bias": np.zeros(1, np.float32),
         }
 
+    def by_step(self) -> np.ndarray:
+        """The filters cut into the strides they span, side by side: one product then serves all of them."""
+        s = self.shape
+        return self.p["filters"].reshape(-1, s.stride * s.embedding, s.filters).transpose(1, 0, 2).reshape(s.stride * s.embedding, -1)
+
     def chunk_features(self, rows: np.ndarray, length: np.ndarray) -> tuple:
         s, p = self.shape, self.p
-        places = (s.chunk - s.width) // s.stride + 1
-        spread = p["embedding"][rows]
-        windows = np.concatenate([spread[:, k : k + places * s.stride - s.stride + 1 : s.stride] for k in range(s.width)], axis=2)
-        active = windows @ p["filters"]
-        active += p["bias"]
+        spans, strides = s.width // s.stride, s.chunk // s.stride
+        places = strides - spans + 1
+        spread = np.take(p["embedding"], rows, axis=0).reshape(-1, s.stride * s.embedding)
+        parts = (spread @ self.by_step()).reshape(len(rows), strides, spans, s.filters)
+        active = parts[:, :places, 0] + p["bias"]
+        for k in range(1, spans):
+            active += parts[:, k : k + places, k]
         np.maximum(active, 0, out=active)
         n = np.maximum(0, length - s.width) // s.stride + 1
         short = np.flatnonzero(n < places)
         active[short] *= (np.arange(places) < n[short][:, None])[:, :, None]
         both = np.concatenate([active.sum(1) / n[:, None], active.max(1) / 4], axis=1).astype(np.float32)
-        return np.maximum(both @ p["hidden"] + p["hidden_bias"], 0), both, active, windows, n
+        return np.maximum(both @ p["hidden"] + p["hidden_bias"], 0), both, active, spread, n
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
@@ -103,7 +110,7 @@ class Network:
 
     def gradients(self, rows: np.ndarray, doc: np.ndarray, length: np.ndarray, label: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
         s, p = self.shape, self.p
-        hidden, both, active, windows, n = self.chunk_features(rows, length)
+        hidden, both, active, spread, n = self.chunk_features(rows, length)
         first = np.searchsorted(doc, np.arange(len(label)))
         top = np.maximum.reduceat(hidden, first)
         error = ((1 / (1 + np.exp(-(top @ p["out"] + p["out_bias"]))) - label) * weight / len(label)).astype(np.float32)
@@ -113,19 +120,22 @@ class Network:
         chunk, each = np.indices((len(rows), s.filters))
         to_active[chunk, active.argmax(1), each] += to_both[:, s.filters :] / 4
         to_active *= active > 0
-        to_windows = (to_active @ p["filters"].T).reshape(len(rows), -1, s.width, s.embedding)
-        spread = np.zeros((len(rows), s.chunk, s.embedding), np.float32)
-        for k in range(s.width):
-            spread[:, k : k + active.shape[1] * s.stride - s.stride + 1 : s.stride] += to_windows[:, :, k]
+        places, spans = active.shape[1], s.width // s.stride
+        to_parts = np.zeros((len(rows), s.chunk // s.stride, spans, s.filters), np.float32)
+        for k in range(spans):
+            to_parts[:, k : k + places, k] = to_active
+        to_parts = to_parts.reshape(len(spread), -1)
+        to_filters = (spread.T @ to_parts).reshape(-1, spans, s.filters).transpose(1, 0, 2)
+        to_bytes = (to_parts @ self.by_step().T).reshape(-1, s.embedding)
         flat = rows.ravel()
         return {
             "out": top.T @ error,
             "out_bias": error.sum(keepdims=True),
             "hidden": both.T @ to_hidden,
             "hidden_bias": to_hidden.sum(0),
-            "filters": windows.reshape(-1, windows.shape[2]).T @ to_active.reshape(-1, s.filters),
+            "filters": to_filters.reshape(-1, s.filters),
             "bias": to_active.sum((0, 1)),
-            "embedding": np.stack([np.bincount(flat, spread[:, :, k].ravel(), 256) for k in range(s.embedding)], 1),
+            "embedding": np.stack([np.bincount(flat, to_bytes[:, k], 256) for k in range(s.embedding)], 1),
         }
 
     def train(self, texts: pa.Array, labels: np.ndarray) -> Network:
