@@ -160,7 +160,8 @@ def test_quality_rules_on_plain_counts():
     assert found["kept"].tolist() == [False, True, False, False]
 
 
-def test_main_text_of_pages(spark):
+def test_main_text_of_pages(spark, monkeypatch):
+    monkeypatch.setattr(site_style_tree, "SHARE_PAGES", 3)
     # Made-up pages: one line is the same on all pages of the site, the others change.
     page = "<body><div class=x>Same line</div><div class=y>Text {0} &amp; more<p>para\n {0}</div><div class='cookie-bar'>no {0}</div><script>if(a<b)</script>tail{0}</body>"
     rows = [(k, f"http://a.example/{k}", page.format(k)) for k in range(8)] + [(9, None, None), (10, "x", "")]

@@ -12,7 +12,8 @@ adverts or comments have no importance, nor has what lies outside the article on
 
 One site may have a third of all pages.  Its tree is never gathered: texts are counted per
 branch, which combines before the shuffle, and only the branches to remove come
-back to the pages, as one short list per site.
+back to the pages, as one short list per site.  To meet it, the pages of a site are dealt
+into shares, so that none of them waits in one task with all others.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ class Importance:
 
 
 PRODUCTION = Importance()
+SHARE_PAGES = 2000  # of a site that has all pages; smaller sites have smaller shares
 
 
 def candidates(html: str | None) -> list[Block]:
@@ -81,7 +83,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     host = F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.when(host != "", host).alias("host"), F.col(html_col).alias("html"))
-    joined = rows.join(unimportant_branches(rows, rules), "host", "left").select("id", "url", "html", "branches")
+    shares = 1 + pages.count() // SHARE_PAGES
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("id", "url"), F.lit(shares)))
+    lists = dealt.select("host", "share").distinct().join(unimportant_branches(rows, rules), "host")
+    joined = dealt.join(lists, ["host", "share"], "left").select("id", "url", "html", "branches")
 
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
