@@ -165,12 +165,17 @@ class Network:
         return self
 
 
-def train_classifier(labelled: DataFrame, text_col: str = "text", label_col: str = "label", shape: Shape = PRODUCTION) -> Network:
-    """Train on rows of text and label 0 or 1, up to ``shape.training_bytes`` of text; rows with a null are left out."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def train_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label", shape: Shape = PRODUCTION) -> Network:
+    """Train on documents labelled 0 or 1, up to ``shape.training_bytes`` of text; null texts and labels are left out.
+
+    Only sizes meet the labels at first, and texts are chosen before they do, so few texts are shuffled.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    size = texts.select("id", F.octet_length("text").alias("size")).join(known, "id").agg(F.sum("size")).first()[0] or 0
     parts = max(1, -(-size // shape.training_bytes))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).distinct().toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
+    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).join(known, "id")
+    chosen = some.select("text", "label").distinct().toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
     return Network(shape).train(chosen.column("text"), chosen.column("label").to_numpy())
 
 
@@ -193,5 +198,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     fold = lambda column: F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % 5 == 0
     known = labels.where(~fold(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    network = train_classifier(docs.select("doc_id", "text").join(known, "doc_id"))
+    network = train_classifier(docs, known)
     return score_documents(docs, network).select("doc_id", fold(F.col("doc_id")).alias("held_out"), "score", "predicted")
