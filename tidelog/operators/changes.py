@@ -51,8 +51,3 @@ def table_columns(rows: DataFrame) -> DataFrame:
 def as_events(rows: DataFrame) -> DataFrame:
     """Current rows restated as upsert events, so they can be merged with new changes."""
     return rows.select(*ROW_KEY, F.lit("u").alias("op"), F.col("row_json").alias("after"), "position")
-
-
-def merge_changes(state_and_changes: DataFrame) -> DataFrame:
-    """New state from the union of the current rows (as events) and incoming changes."""
-    return current_rows(state_and_changes)

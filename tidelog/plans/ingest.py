@@ -27,7 +27,8 @@ def cdc_capture_routing(spark: SparkSession, tables_dir: str, databases: list[st
     """Changes of allowed databases with their ``server.database.table`` topic.
 
     The rows are written out, one folder per topic, under ``target`` (by
-    default a new folder under the checkpoint root).
+    default a new folder under the checkpoint root).  A target that exists is
+    refused, so no rerun can double its rows.
     """
     routed = route(change_events(spark, tables_dir), databases or DEFAULT_DATABASES)
     write_routed(routed, target or new_work_dir(spark, "routed"))
@@ -48,7 +49,7 @@ def cdc_current_state(spark: SparkSession, tables_dir: str, target: str | None =
     """
     path = target or new_work_dir(spark, "cdc-state")
     events = change_events(spark, tables_dir).select(*ROW_KEY, "op", "after", "position")
-    return tables.merge(spark, path, events, current_rows, current_as_input=as_events)
+    return tables.merge(spark, path, events, ROW_KEY, current_rows, current_as_input=as_events)
 
 
 CDC_CURRENT_STATE_SQL = """
@@ -130,7 +131,8 @@ def versioned_customer_roundtrip(spark: SparkSession, tables_dir: str, work_dir:
     """Write each record under its schema version as Avro, then read all back as version 2.
 
     Records with a null required field are rejected (and reported with the
-    field) instead of written.  Returns the rows read back.
+    field) instead of written.  Returns the rows read back.  A ``work_dir`` that
+    already holds records is refused, so no rerun can double them.
     """
     base = work_dir or new_work_dir(spark, "customers-avro")
     records = customer_records(spark, tables_dir)
@@ -139,7 +141,7 @@ def versioned_customer_roundtrip(spark: SparkSession, tables_dir: str, work_dir:
         part = records.where(F.col("schema_version") == version)
         bad = avro.write_avro(part, schema, f"{base}/v{version}")
         rejects = bad if rejects is None else rejects.unionByName(bad)
-    rejects.write.mode("overwrite").parquet(f"{base}/rejected")
+    rejects.write.parquet(f"{base}/rejected")
     back = avro.read_avro(spark, f"{base}/v*", avro.CUSTOMER_V2)
     return back.select(*CUSTOMER_COLUMNS)
 
@@ -166,7 +168,7 @@ def customer_upsert(spark: SparkSession, tables_dir: str, target: str | None = N
     def combine(both: DataFrame) -> DataFrame:
         return latest_per_key(both, ["id"], order=F.struct(*UPSERT_ORDER), tombstone=None).select(*CUSTOMER_COLUMNS)
 
-    return tables.merge(spark, path, incoming, combine).select(*CUSTOMER_COLUMNS)
+    return tables.merge(spark, path, incoming, ["id"], combine).select(*CUSTOMER_COLUMNS)
 
 
 CUSTOMER_UPSERT_SQL = """

@@ -64,7 +64,7 @@ def write_avro(df: DataFrame, schema: dict, path: str) -> DataFrame:
     for f in required:
         ok = ok & F.col(f).isNotNull()
     names = [f["name"] for f in schema["fields"]]
-    df.where(ok).select(*names).write.mode("append").format(AVRO_FORMAT).option("avroSchema", json.dumps(schema)).save(path)
+    df.where(ok).select(*names).write.format(AVRO_FORMAT).option("avroSchema", json.dumps(schema)).save(path)
     return rejected_rows(df, schema)
 
 
