@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, conf={"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None)
     result = queries[args.query](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -1,8 +1,8 @@
 """Compaction of keyed logs: the latest record per key, tombstones removed.
 
 "Latest" is the highest offset (log position), never the latest time.  The
-pick is a ``max_by`` aggregate, which combines map-side, so a key holding a
-large share of the log costs no more than any other.
+pick is an aggregate, which combines map-side, so a key holding a large share of
+the log costs no more than any other.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.sources.topics import RECORD_ID, fetch_records
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column | str = "offset", tombstone: str | None = "value") -> DataFrame:
     """For each key the row with the highest ``order``; a null ``tombstone``
@@ -23,6 +25,21 @@ def latest_per_key(df: DataFrame, keys: list[str], order: Column | str = "offset
     return out
 
 
+def latest_ids(log: DataFrame, keys: list[str], tombstone: str = "value") -> DataFrame:
+    """The identities of the records a full compaction keeps.
+
+    ``keys`` include topic and partition.  Only keys, offsets and one flag are
+    aggregated, all of them by hash; no payload is sorted or shuffled.
+    """
+    deleted = F.max_by(F.col(tombstone).isNull(), F.col("offset")).alias("_deleted")
+    return log.groupBy(*keys).agg(F.max("offset").alias("offset"), deleted).where(~F.col("_deleted")).select(*RECORD_ID)
+
+
+def compact(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest record of each key of a topic, without those that are tombstones."""
+    return fetch_records(log, latest_ids(log, keys))
+
+
 def compact_below(log: DataFrame, cutoffs: DataFrame, keys: list[str]) -> DataFrame:
     """Compact only the part of each partition below its cutoff offset.
 
@@ -33,5 +50,5 @@ def compact_below(log: DataFrame, cutoffs: DataFrame, keys: list[str]) -> DataFr
     tagged = log.join(cutoffs.select("topic", "partition", "cutoff"), ["topic", "partition"], "left")
     head = F.col("offset") < F.col("cutoff")
     tail = tagged.where(~F.coalesce(head, F.lit(False))).select(*log.columns).distinct()
-    compacted = latest_per_key(tagged.where(head).select(*log.columns), keys)
+    compacted = compact(tagged.where(head).select(*log.columns), keys)
     return tail.unionByName(compacted)

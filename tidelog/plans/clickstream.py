@@ -232,12 +232,12 @@ def split_malformed(spark: SparkSession, tables_dir: str, quarantine_path: str |
 
     The quarantine (``quarantine_path``, by default a new folder under the
     checkpoint root) receives each rejected record's raw key and value in its folder
-    ``rejected``; valid records go on with their parsed fields in ``valid``.  A rerun replaces both.
+    ``rejected``; valid records go on with their parsed fields in ``valid``.  Both must be new.
     """
     valid, rejected = split_valid_and_rejected(click_log(spark, tables_dir))
     target = quarantine_path or new_work_dir(spark, "quarantine")
-    valid.write.mode("overwrite").parquet(f"{target}/valid")
-    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    valid.write.parquet(f"{target}/valid")
+    rejected.write.parquet(f"{target}/rejected")
     log.info("records split in %s", target)
     sides = [spark.read.parquet(f"{target}/{side}").select(*RECORD_ID, F.lit(side == "valid").alias("is_valid")) for side in ("valid", "rejected")]
     return sides[0].unionAll(sides[1])

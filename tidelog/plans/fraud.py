@@ -12,6 +12,8 @@ from tidelog.operators.ordering import top_n_per_key
 from tidelog.operators.udfs import fraud_udf_column
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG, click_log, table
 from tidelog.plans.clickstream import PARSED_COLUMNS
+from tidelog.session import new_work_dir
+from tidelog.sources.sinks import keep_report
 
 
 def flagged_events(spark: SparkSession, tables_dir: str, prefixes: list[str] | None = None) -> DataFrame:
@@ -20,10 +22,15 @@ def flagged_events(spark: SparkSession, tables_dir: str, prefixes: list[str] | N
     return c.where(is_blocked_ip(F.col("ip"), prefixes)).select(*PARSED_COLUMNS)
 
 
-def fraud_batch_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
-    """Total and flagged record counts in one pass; optionally show the flagged events."""
+def fraud_batch_report(spark: SparkSession, tables_dir: str, show: bool = True, target: str | None = None) -> DataFrame:
+    """Total and flagged record counts in one pass.
+
+    All flagged events are written with their parsed fields to ``target`` (by default
+    a new folder under the checkpoint root); the console shows the first of them.
+    """
+    flagged = keep_report(flagged_events(spark, tables_dir), target or new_work_dir(spark, "flagged"))
     if show:
-        flagged_events(spark, tables_dir).show(20, truncate=False)
+        flagged.show(20, truncate=False)
     c = ops.clicks(click_log(spark, tables_dir), fields=["ip"])
     return ops.fraud_summary(c)
 

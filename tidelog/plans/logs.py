@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.binary import bytes_to_long
 from tidelog.functions.clicks import metric_name
-from tidelog.operators.compaction import compact_below, latest_per_key
+from tidelog.operators.compaction import compact, compact_below, latest_ids
 from tidelog.operators.ordering import max_before, previous_value
 from tidelog.plans.common import click_log, table
 from tidelog.session import new_work_dir
@@ -23,7 +23,7 @@ def update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of a keyed topic: highest-offset record per key, tombstones removed."""
-    return latest_per_key(update_log(spark, tables_dir), KEYED)
+    return compact(update_log(spark, tables_dir), KEYED)
 
 
 LOG_COMPACTION_SQL = """
@@ -32,13 +32,14 @@ SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
 ) WHERE value IS NOT NULL
 """
 
+
 def compaction_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition of the keyed topic: records, records kept by full compaction, and the share removed."""
     log_df = update_log(spark, tables_dir)
     records = distinct_records(log_df.select("topic", "partition", "offset")).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records")
     )
-    kept = latest_per_key(log_df, KEYED).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("kept"))
+    kept = latest_ids(log_df, KEYED).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("kept"))
     joined = records.join(kept, ["topic", "partition"], "left").withColumn("kept", F.coalesce("kept", F.lit(0)).cast("bigint"))
     return joined.select(
         "topic",
@@ -272,8 +273,8 @@ def late_record_split(
     marked = marked.select("topic", "partition", "offset", "timestamp", "window_start", "window_end", "late")
     on_time, late = split_on_time_and_late(marked)
     base = outputs or new_work_dir(spark, "lateness")
-    on_time.write.mode("overwrite").parquet(f"{base}/on_time")
-    late.write.mode("overwrite").parquet(f"{base}/late")
+    on_time.write.parquet(f"{base}/on_time")
+    late.write.parquet(f"{base}/late")
     return marked.select("partition", "offset", "timestamp", "window_start", "window_end", "late")
 
 

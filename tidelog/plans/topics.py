@@ -16,8 +16,8 @@ from tidelog.operators.udfs import action_and_one, map_key_values
 from tidelog.plans.clickstream import register_click_view
 from tidelog.plans.common import CLICKS_CTE_SQL, click_log
 from tidelog.session import new_work_dir
-from tidelog.sources.sinks import publish, read_published
-from tidelog.sources.topics import distinct_records, filter_from_positions, read_topic, seek, table_path
+from tidelog.sources.sinks import keep_report, publish, read_published
+from tidelog.sources.topics import RECORD_ID, distinct_records, fetch_records, filter_from_positions, read_topic, seek, table_path
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,11 @@ SEEKING_CONSUMER_SQL = f'SELECT DISTINCT {ENVELOPE_SQL} FROM click_log WHERE "pa
 
 def first_records(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first n records by offset, then partition."""
-    records = distinct_records(click_log(spark, tables_dir))
-    # A top-n: each task keeps its own first n, and only those are merged.
-    return records.orderBy("offset", "partition", "topic").limit(n)
+    log_df, order = click_log(spark, tables_dir), ["offset", "partition", "topic"]
+    # A top-n: each task keeps its own first n identities, and only those are merged.
+    ids = log_df.select(*RECORD_ID).distinct().orderBy(*order).limit(n)
+    # n rows, so they are broadcast and the log is scanned without a shuffle.
+    return fetch_records(log_df, F.broadcast(ids)).orderBy(*order)
 
 
 FIRST_RECORDS_SQL = f"""
@@ -60,8 +62,9 @@ SELECT {ENVELOPE_SQL} FROM (SELECT DISTINCT {ENVELOPE_SQL} FROM click_log) ORDER
 
 def tail_records(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n highest-offset records of every partition."""
-    records = distinct_records(click_log(spark, tables_dir))
-    return top_n_per_key(records, ["topic", "partition"], [F.col("offset").desc()], n)
+    log_df = click_log(spark, tables_dir)
+    ids = top_n_per_key(log_df.select(*RECORD_ID).distinct(), ["topic", "partition"], [F.col("offset").desc()], n)
+    return fetch_records(log_df, ids)
 
 
 TAIL_RECORDS_SQL = f"""
@@ -103,10 +106,15 @@ FROM click_log l JOIN p USING (topic, "partition") WHERE l."offset" >= p.s
 """
 
 
-def console_format(spark: SparkSession, tables_dir: str, template: str = DEFAULT_RECORD_TEMPLATE, show: int = 20) -> DataFrame:
-    """Each record rendered as a text line from a template; the first ``show`` lines are printed."""
+def console_format(spark: SparkSession, tables_dir: str, template: str = DEFAULT_RECORD_TEMPLATE, show: int = 20, target: str | None = None) -> DataFrame:
+    """Each record rendered as a text line from a template.
+
+    All lines are written to ``target`` (by default a new folder under the checkpoint
+    root); the console shows the first ``show`` of them.
+    """
     records = distinct_records(click_log(spark, tables_dir))
     lines = records.select("partition", "offset", format_record(template).alias("line"))
+    lines = keep_report(lines, target or new_work_dir(spark, "console"))
     if show:
         print_lines(lines, show)
     return lines
@@ -276,12 +284,12 @@ def domain_count_consumer(spark: SparkSession, tables_dir: str, reject_path: str
 
     Malformed records never stop the job: each is written, with its
     partition, offset, key and raw value, to the reject output
-    (``reject_path``, by default a new folder under the checkpoint root).
+    (``reject_path``, which must be new; by default a folder under the checkpoint root).
     """
     c = ops.clicks(click_log(spark, tables_dir), envelope=["timestamp", "key", "value"], rename={"timestamp": "arrived"}, fields=["domain"], validity=True)
     rejected = c.where(~F.col("is_valid")).select("topic", "partition", "offset", "key", "value")
     target = reject_path or new_work_dir(spark, "rejects")
-    rejected.write.mode("append").parquet(target)
+    rejected.write.parquet(target)
     log.info("skipped malformed records logged to %s", target)
     valid = c.where("is_valid").select("topic", "partition", "offset", "arrived", "domain")
     order = [F.col(x).asc_nulls_first() for x in ["arrived", "partition", "offset", "topic"]]
@@ -314,23 +322,31 @@ def repartition_by_key(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     )
 
 
-def clickstream_batch_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
+def clickstream_batch_report(spark: SparkSession, tables_dir: str, show: bool = True, target: str | None = None) -> DataFrame:
     """The batch report job.
 
     Reads the whole topic, prints the record count, registers the parsed
-    records as ``clickstream_view``, shows a 10% sample and the per-domain,
-    per-action ``COUNT(action)`` report, and returns impressions and cost
-    statistics per domain computed with SQL over the view.
+    records as ``clickstream_view``, and returns impressions and cost
+    statistics per domain computed with SQL over the view.  A 10% sample of the
+    records and the per-domain, per-action ``COUNT(action)`` report are written
+    whole to ``sample`` and ``domain_actions`` under ``target`` (by default a new
+    folder under the checkpoint root); the console shows the first rows of each.
     """
     log_df = click_log(spark, tables_dir)
     view = register_click_view(spark, log_df, "clickstream_view")
-    if show:
-        print(f"records: {log_df.select('topic', 'partition', 'offset').distinct().count()}")
-        view.sample(fraction=0.1, seed=7).show(10, truncate=False)
+    base = target or new_work_dir(spark, "batch-report")
+    sample = keep_report(view.sample(fraction=0.1, seed=7), f"{base}/sample")
+    actions = keep_report(
         spark.sql(
             "SELECT domain, action, COUNT(action) AS events FROM clickstream_view "
             "GROUP BY domain, action ORDER BY domain, action"
-        ).show(50, truncate=False)
+        ),
+        f"{base}/domain_actions",
+    )
+    if show:
+        print(f"records: {log_df.select('topic', 'partition', 'offset').distinct().count()}")
+        sample.show(10, truncate=False)
+        actions.orderBy("domain", "action").show(50, truncate=False)
     return spark.sql(
         "SELECT domain, COUNT(*) AS impressions, MIN(cost) AS min_cost, AVG(cost) AS avg_cost, "
         "MAX(cost) AS max_cost FROM clickstream_view GROUP BY domain"
@@ -382,7 +398,7 @@ def compressed_log_write(spark: SparkSession, tables_dir: str, codecs: list[str]
     rows = []
     for codec in codecs or CODECS:
         path = f"{base}/{codec}"
-        original.write.mode("overwrite").option("compression", codec).parquet(path)
+        original.write.option("compression", codec).parquet(path)
         back = spark.read.parquet(path)
         records, differing = compare_multisets(original, back.select(*cols))
         size = back.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]

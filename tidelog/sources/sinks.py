@@ -44,6 +44,12 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
     return spark.read.format(fmt).load(target)
 
 
+def keep_report(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` after they were written whole to the new folder ``path``, as read from it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_routed(df: DataFrame, target: str, topic_col: str = "topic") -> None:
-    """Write each row under the folder of its topic (``target/topic=<name>``)."""
-    df.write.mode("append").partitionBy(topic_col).parquet(target)
+    """Write each row under the folder of its topic (``target/topic=<name>``); ``target`` must be new."""
+    df.write.partitionBy(topic_col).parquet(target)

@@ -139,6 +139,14 @@ def distinct_records(log: DataFrame, num_partitions: int | None = None) -> DataF
     return log.repartition(*RECORD_ID).distinct()
 
 
+def fetch_records(log: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records of ``log`` that ``ids`` (topic, partition, offset) names, each once.
+
+    Choosing on narrow columns first keeps payloads out of sorts and windows.
+    """
+    return log.join(ids, RECORD_ID, "left_semi").select(*log.columns).distinct()
+
+
 def seek(log: DataFrame, partition: int, offset: int, topic: str | None = None) -> DataFrame:
     """Records of one partition from an offset onward, inclusive (pushed to the scan)."""
     cond = (F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(offset))
