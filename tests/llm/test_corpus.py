@@ -151,6 +151,14 @@ def test_classifier_gradients_and_held_out_accuracy(spark, data_root):
     assert (both.predicted == both.quality).mean() > 0.88
 
 
+def test_classifier_without_labels_scores_all_texts_alike(spark):
+    docs = spark.createDataFrame([(1, "a text"), (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (5, 1)], "doc_id long, label int")
+    for known in (labels, labels.limit(0)):
+        network = byte_convnet.train_classifier(docs, known)
+        assert [r.score for r in byte_convnet.score_documents(docs, network).collect()] == [0.5, 0.5]
+
+
 def test_quality_rules_on_plain_counts():
     rng = random.Random(1)
     prose = " ".join("".join(rng.choice("aeioubcdfglmnprst") for _ in range(rng.randrange(2, 9))) for _ in range(400))

@@ -141,7 +141,7 @@ class Network:
     def train(self, texts: pa.Array, labels: np.ndarray) -> Network:
         """Fit by Adam; rarer labels weigh more, up to even shares at half strength.  Without both labels the score is constant."""
         share = float(labels.mean()) if len(labels) else 0.5
-        if not 0 < share < 1:
+        if not len(labels) or not 0 < share < 1:
             self.p["out"][:], self.p["out_bias"][:] = 0, (share - 0.5) * 8
             return self
         weight = np.where(labels == 1, (0.5 / share) ** 0.5, (0.5 / (1 - share)) ** 0.5).astype(np.float32)
