@@ -3,7 +3,7 @@
     python -m tidelog QUERY TABLES_DIR [--out PATH] [--show N] [--master URL] [--checkpoint-dir DIR]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet.  ``python -m tidelog --list`` names every query.
+as Parquet to a new folder.  ``python -m tidelog --list`` names every query.
 """
 
 from __future__ import annotations
