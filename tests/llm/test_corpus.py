@@ -74,6 +74,15 @@ def test_runs_of_lines_seen_before_are_deleted(spark):
     assert collections.Counter((r.doc_id, r.text or "") for r in got.collect()) == without_known_runs(rows, lambda t: t.split("\n"), "\n", line_runs.RUN)
 
 
+def test_long_passages_on_one_or_two_lines_are_deleted(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    one, two = words("a", 50), words("b", 30) + "\n" + words("c", 20)
+    short = words("d", 29) + "\n" + words("e", 20)
+    texts = [f"x\n{one}\ny\n{two}\nz\n{short}", f"p\n{one}\nq", f"{two}\nr", f"s\n{short}", one]
+    found = line_runs.delete_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate([texts[0], "p\nq", "r", texts[3], ""]))
+
+
 def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SMALL", 10)
     monkeypatch.setattr(jaccard_join, "TILE", 15)

@@ -177,8 +177,8 @@ def gram_hashes(runs: Runs, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(out[at]) if len(at) else np.zeros(0, np.uint64)
 
 
-def covered(n: int, at: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``n`` positions lie in a window of ``size`` that starts at one of ``at``."""
+def covered(n: int, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """Which of ``n`` positions lie in a window of ``size`` (one for all, or one each) that starts at one of ``at``."""
     change = np.zeros(n + 1, np.int64)
     change += np.bincount(at, minlength=n + 1)[: n + 1]
     change -= np.bincount(at + size, minlength=n + 1)[: n + 1]
