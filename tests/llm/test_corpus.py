@@ -193,6 +193,15 @@ def test_tree_scores_beat_single_words_on_held_out_text(spark, data_root):
     assert held.score.sum() > 0.9 * held.base_score.sum() and (held.score > held.base_score).mean() > 0.9
 
 
+def test_contexts_of_a_common_word_stay_apart():
+    text = " ".join(f"before{k} harbour after{k}" for k in range(20_000))
+    token, first = suffix_tree.tokens(pa.array([text]))
+    corpus = suffix_tree.Corpus(len(token), len(token), 0.5, np.zeros(0, np.uint64))
+    short, more = suffix_tree.contexts(token, first, corpus, suffix_tree.PRODUCTION)
+    assert len(np.unique(short[2::3])) == 1 and len(np.unique(more[2::3])) == 20_000
+    assert len(suffix_tree.events(token, short, more)[0]) == len(token)
+
+
 def test_pipeline_stages_take_empty_and_odd_tables(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

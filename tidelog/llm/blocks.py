@@ -11,6 +11,7 @@ compresses to about five bytes each.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -43,18 +44,19 @@ def in_order(table: pa.Table) -> pa.Table:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """64-bit values with all first bytes first, then all second bytes, and so on."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit values, or rows of them, with all first bytes first, then all second bytes, and so on."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8 * prod(values.shape[1:])).T).tobytes()
 
 
-def from_planes(data: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
+def from_planes(data: pa.Scalar, width: int = 1) -> np.ndarray:
+    values = np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8 * width, -1).T).view("<u8")
+    return values[:, 0] if width == 1 else values
 
 
 def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: DataFrame | None = None) -> DataFrame:
     """Rows (block, part, reply) that answer what ``ask`` wants to know of each block's rows.
 
-    ``ask`` returns keys in rising order and a value for each.  ``combine`` gets the keys and values of all
+    ``ask`` returns keys in rising order and a value, or a row of values, for each.  ``combine`` gets the keys and values of all
     blocks for a range of keys, sorted by key, and returns one reply per entry.  Replies are
     unsigned 64-bit numbers; :func:`replies` puts those of a block together again.  With ``answers`` of an earlier question,
     ``ask`` gets its replies as a second argument.
@@ -77,7 +79,8 @@ def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: D
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(from_planes(k), dtype=np.uint64) for k in table.column("keys")]
         ends = np.cumsum([len(k) for k in keys])
-        keys, values = np.concatenate(keys), np.concatenate([from_planes(v) for v in table.column("values")])
+        values = np.concatenate([from_planes(v, v.as_buffer().size // (8 * len(k))) for k, v in zip(keys, table.column("values"), strict=True)])
+        keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         reply = np.empty(len(keys), np.uint64)
         reply[order] = combine(keys[order], values[order])
