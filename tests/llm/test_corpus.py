@@ -186,6 +186,15 @@ def test_main_text_of_pages(spark, monkeypatch):
     assert found == {k: f"Text {k} & more\n\npara {k}\n\ntail{k}" for k in range(8)} | {9: "", 10: ""}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages: one host has copies of one article only, on the other they are the most of it.
+    page = "<body><article><p>Article {0}</p></article></body>"
+    rows = [(k, f"http://a.example/{k}", page.format(0)) for k in range(9)]
+    rows += [(k, f"http://b.example/{k}", page.format(max(k, 90))) for k in range(10, 97)]
+    found = {r.page_id: r.text for r in site_style_tree.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Article {0 if k < 10 else max(k, 90)}" for k, _, _ in rows}
+
+
 def test_tree_scores_beat_single_words_on_held_out_text(spark, data_root):
     found = suffix_tree.document_scores(spark, f"{data_root}/sf0.01").toPandas()
     held = found[found.held_out]

@@ -4,7 +4,8 @@ Pages of a site share a layout.  Merging their element trees gives one tree per
 which every branch is known from many pages.  Branches whose content is the same
 from page to page carry no information: menus, legal lines, boxes.  The measure is
 the entropy of a branch's texts over the site's pages, from 0 (always the same) to 1 (always
-another).  Branches of low importance are removed from each page.
+another).  Branches of low importance are removed from each page.  Copies of a page, such as one article under
+several addresses, count once: they say nothing about the layout.
 
 Adverts and links often change from page to page, though, so entropy alone would keep
 them.  How an element presents itself counts as well: elements and class names meant for navigation, notices, forms,
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +53,19 @@ def unimportant_branches(pages: DataFrame, rules: Importance) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            host, style, text = [], [], []
+            host, page, style, text = [], [], [], []
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                for branch in (b := {} if site is None else _by_branch(candidates(html))):
+                blocks = [] if site is None else candidates(html)
+                content = blake2b("\n".join(b.text for b in blocks).encode("utf-8", "replace"), digest_size=16).hexdigest()
+                for branch in (b := _by_branch(blocks)):
                     host.append(site)
+                    page.append(content)
                     style.append(branch)
                     text.append(b[branch])
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (host, style, text)], ["host", "style", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (host, page, style, text)], ["host", "page", "style", "text"])
 
-    nodes = pages.select("host", "html").mapInArrow(count, "host string, style string, text string").select("host", "style", F.xxhash64("text").alias("text"))
-    same = nodes.groupBy("host", "style", "text").agg(F.count("*").alias("n"))
+    nodes = pages.select("host", "html").mapInArrow(count, "host string, page string, style string, text string").select("host", "page", "style", F.xxhash64("text").alias("text"))
+    same = nodes.distinct().groupBy("host", "style", "text").agg(F.count("*").alias("n"))
     branch = same.groupBy("host", "style").agg(F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("s"))
     entropy = (F.log("pages") - F.col("s") / F.col("pages")) / F.log("pages")
     low = branch.where((F.col("pages") >= rules.pages) & (entropy < rules.least))
@@ -79,7 +84,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """One row per page: id, url and the main text, its blocks in page order with an empty line between.
 
     A null or empty page has the empty text.  Pages without a host in their url are judged by their own markup.
-    Repeated pages count as often as they come.
+    Repeated pages give repeated results.
     """
     host = F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.when(host != "", host).alias("host"), F.col(html_col).alias("html"))
