@@ -195,6 +195,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {k: f"Article {0 if k < 10 else max(k, 90)}" for k, _, _ in rows}
 
 
+def test_articles_that_are_not_the_main_text(spark):
+    # Made-up pages: comments marked as articles, teasers marked as articles, and an article beside a box that changes.
+    comments = "<body><div class=text>Text {0}</div><aside><article>Aside {0}</article></aside><div class=comments><article>Reply {0}</article></div></body>"
+    teasers = "<body><div class=text>{1}</div><article class=card>Card {0}</article></body>"
+    boxed = "<body><div class=box><p>Buy {0}</p></div><article>Story {0}</article></body>"
+    rows, expected = [], {}
+    for k in range(8):
+        words = [f"Part {k} {i}" for i in range(k + 1)]
+        rows += [(k, f"http://a.example/{k}", comments.format(k)), (10 + k, f"http://b.example/{k}", teasers.format(k, "".join(f"<p>{w}</p>" for w in words))), (20 + k, f"http://c.example/{k}", boxed.format(k))]
+        expected |= {k: f"Text {k}", 10 + k: "\n\n".join([*words, f"Card {k}"]), 20 + k: f"Story {k}"}
+    found = {r.page_id: r.text for r in site_style_tree.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == expected
+
+
 def test_tree_scores_beat_single_words_on_held_out_text(spark, data_root):
     found = suffix_tree.document_scores(spark, f"{data_root}/sf0.01").toPandas()
     held = found[found.held_out]

@@ -9,25 +9,29 @@ several addresses, count once: they say nothing about the layout.
 
 Adverts and links often change from page to page, though, so entropy alone would keep
 them.  How an element presents itself counts as well: elements and class names meant for navigation, notices, forms,
-adverts or comments have no importance, nor has what lies outside the article on pages that mark one.
+adverts or comments have no importance.  Where a page marks its article, what lies beside it must differ in
+form as well as in text: a box holds another advert on every page but is always built alike, while running
+text has other paragraphs and headings each time.  So pages that mark only teasers as articles keep their text.
 
 One site may have a third of all pages.  Its tree is never gathered: texts are counted per
-branch, which combines before the shuffle, and only the branches to remove come
+branch, which combines before the shuffle, and only the branches that a page's own markup misjudges come
 back to the pages, as one short list per site.  To meet it, the pages of a site are dealt
 into shares, so that none of them waits in one task with all others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.page_parts import Block, page_blocks
+from tidelog.llm.page_parts import page_blocks
 from tidelog.llm.tables import read_table
 
 
@@ -35,49 +39,70 @@ from tidelog.llm.tables import read_table
 class Importance:
     least: float = 0.3  # of a branch, to stay
     pages: int = 5  # on which a branch must occur to be judged
+    forms: int = 20  # equally frequent forms of an element that give its form full importance
 
 
 PRODUCTION = Importance()
 SHARE_PAGES = 2000  # of a site that has all pages; smaller sites have smaller shares
 
 
-def candidates(html: str | None) -> list[Block]:
-    """The blocks of a page that its own markup doesn't rule out."""
-    blocks = page_blocks(html or "")
+class Part(NamedTuple):
+    """A block of a page that isn't noise by its names."""
+
+    text: str
+    branch: str
+    main: bool  # in the article, or on a page that marks none
+
+
+BESIDE = "beside "  # starts the branches that lie beside a page's article
+
+
+def candidates(html: str | None) -> list[Part]:
+    """The blocks of a page that may be its text.  An article inside an element of noise, such as a comment, marks nothing."""
+    blocks = [b for b in page_blocks(html or "") if not b.noise]
     marked = any(b.article for b in blocks)
-    return [b for b in blocks if not b.noise and (b.article or not marked)]
+    return [Part(b.text, b.style if (main := b.article or not marked) else BESIDE + b.style, main) for b in blocks]
+
 
+def misjudged_branches(pages: DataFrame, rules: Importance) -> DataFrame:
+    """Rows (host, branches): per site, the main branches of too little importance, and those beside the article of enough.
 
-def unimportant_branches(pages: DataFrame, rules: Importance) -> DataFrame:
-    """Rows (host, branches): per site, the branches with too little entropy.  ``pages`` has columns host and html."""
+    ``pages`` has columns host and html.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["host", "page", "branch", "text", "form"]
         for batch in batches:
-            host, page, style, text = [], [], [], []
+            rows = []
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                blocks = [] if site is None else candidates(html)
-                content = blake2b("\n".join(b.text for b in blocks).encode("utf-8", "replace"), digest_size=16).hexdigest()
-                for branch in (b := _by_branch(blocks)):
-                    host.append(site)
-                    page.append(content)
-                    style.append(branch)
-                    text.append(b[branch])
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (host, page, style, text)], ["host", "page", "style", "text"])
-
-    nodes = pages.select("host", "html").mapInArrow(count, "host string, page string, style string, text string").select("host", "page", "style", F.xxhash64("text").alias("text"))
-    same = nodes.distinct().groupBy("host", "style", "text").agg(F.count("*").alias("n"))
-    branch = same.groupBy("host", "style").agg(F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("s"))
-    entropy = (F.log("pages") - F.col("s") / F.col("pages")) / F.log("pages")
-    low = branch.where((F.col("pages") >= rules.pages) & (entropy < rules.least))
-    return low.groupBy("host").agg(F.collect_set("style").alias("branches"))
-
-
-def _by_branch(blocks: list[Block]) -> dict[str, str]:
-    """The text of each branch of a page, with all blocks that have the same place in the tree."""
-    out: dict[str, list[str]] = {}
-    for b in blocks:
-        out.setdefault(b.style, []).append(b.text)
-    return {style: "\n".join(texts) for style, texts in out.items()}
+                parts = [] if site is None else candidates(html)
+                content = blake2b("\n".join(b.text for b in parts if b.main).encode("utf-8", "replace"), digest_size=16).hexdigest()
+                rows += [(site, content, *x) for x in _by_branch(parts)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(len(names))], names)
+
+    nodes = pages.select("host", "html").mapInArrow(count, "host string, page string, branch string, text string, form string")
+    each = nodes.select("host", "page", "branch", F.xxhash64("text").alias("text"), F.xxhash64("form").alias("form")).distinct()
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("text", "form"))))
+    same = each.select("host", "branch", values.alias("v")).groupBy("host", "branch", "v").agg(F.count("*").alias("n"))
+    spread = lambda kind: F.sum(F.when(F.col("v.kind") == kind, F.expr("n * ln(n)")).otherwise(0.0))
+    branch = same.groupBy("host", "branch").agg((F.sum("n") / 2).alias("pages"), spread("text").alias("text"), spread("form").alias("form"))
+    entropy = lambda kind: F.log("pages") - F.col(kind) / F.col("pages")
+    text = entropy("text") / F.log(F.greatest("pages", F.lit(2.0)))
+    form = F.least(entropy("form") / math.log(rules.forms), F.lit(1.0))
+    beside = F.col("branch").startswith(BESIDE)
+    wrong = F.when(beside, text * form >= rules.least).otherwise(text < rules.least)
+    return branch.where((F.col("pages") >= rules.pages) & wrong).groupBy("host").agg(F.collect_set("branch").alias("branches"))
+
+
+def _by_branch(parts: list[Part]) -> list[tuple[str, str, str]]:
+    """Each branch of a page with the text of all blocks at its place in the tree, and the form of the element around them: what stands in it, in order."""
+    texts: dict[str, list[str]] = {}
+    forms: dict[str, list[str]] = {}
+    for b in parts:
+        around, _, own = b.branch.rpartition(">")
+        texts.setdefault(b.branch, []).append(b.text)
+        forms.setdefault(around, []).append(own)
+    return [(branch, "\n".join(own), ">".join(forms[branch.rpartition(">")[0]])) for branch, own in texts.items()]
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", rules: Importance = PRODUCTION) -> DataFrame:
@@ -90,15 +115,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.when(host != "", host).alias("host"), F.col(html_col).alias("html"))
     shares = 1 + pages.count() // SHARE_PAGES
     dealt = rows.withColumn("share", F.pmod(F.xxhash64("id", "url"), F.lit(shares)))
-    lists = dealt.select("host", "share").distinct().join(unimportant_branches(rows, rules), "host")
+    lists = dealt.select("host", "share").distinct().join(misjudged_branches(rows, rules), "host")
     joined = dealt.join(lists, ["host", "share"], "left").select("id", "url", "html", "branches")
 
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, gone in zip(batch.column("html").to_pylist(), batch.column("branches").to_pylist(), strict=True):
-                gone = set(gone or ())
-                texts.append("\n\n".join(b.text for b in candidates(html) if b.style not in gone))
+            for html, wrong in zip(batch.column("html").to_pylist(), batch.column("branches").to_pylist(), strict=True):
+                wrong = set(wrong or ())
+                texts.append("\n\n".join(b.text for b in candidates(html) if b.main != (b.branch in wrong)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     return joined.mapInArrow(one, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, `{url_col}` string, text string")
