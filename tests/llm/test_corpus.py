@@ -124,6 +124,12 @@ def test_rewrapped_licence_is_found():
     assert [(f[0], f[1], f[3]) for f in found] == [(2, "MIT", 1), (3, "MIT", 1)]
 
 
+def test_licence_inside_a_line_is_found():
+    texts = ["Copyright 2020 Acme. Released under the MIT License.", "word " * 500 + "Licensed under the Apache License, Version 2.0. " + "word " * 500]
+    found = licence_scan.Templates(TEMPLATES, 0.8).scan(pa.array(texts))
+    assert found == [(0, "MIT", 1.0, 0, 0), (1, "Apache-2.0", 1.0, 0, 0)]
+
+
 def test_pieces_put_together_are_the_tokens_of_each_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's x, OK!! don't, 's 't. x.' CAFÉ, É. Straße ñandú\tﬁ 12.5", "word " * 5000, *ODD_TEXTS]
