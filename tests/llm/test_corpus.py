@@ -130,6 +130,13 @@ def test_licence_inside_a_line_is_found():
     assert found == [(0, "MIT", 1.0, 0, 0), (1, "Apache-2.0", 1.0, 0, 0)]
 
 
+def test_each_notice_is_named_by_its_own_licence_and_version():
+    found = licence_scan.Templates(TEMPLATES, 0.8).scan(pa.array([f"Some text. {text} More text." for _, text in TEMPLATES]))
+    assert [(i, name) for i, name, *_ in found] == [(i, name) for i, (name, _) in enumerate(TEMPLATES)]
+    unknown = "This work is licensed under the GNU General Public License, version 1."
+    assert not licence_scan.Templates(TEMPLATES, 0.8).scan(pa.array([unknown]))
+
+
 def test_pieces_put_together_are_the_tokens_of_each_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's x, OK!! don't, 's 't. x.' CAFÉ, É. Straße ñandú\tﬁ 12.5", "word " * 5000, *ODD_TEXTS]
