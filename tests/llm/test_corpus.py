@@ -190,6 +190,18 @@ def test_quality_rules_on_plain_counts():
     assert found["kept"].tolist() == [False, True, False, False]
 
 
+def test_a_bad_stretch_in_a_good_text_is_found():
+    # Made-up text: words of a fixed list, and random letters as encoded data has them.
+    rng = random.Random(2)
+    known = ["".join(rng.choice("aeioubcdfglmnprst") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choice(known) for _ in range(n // 6))
+    encoded = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(n))
+    texts = [prose(100_000), prose(60_000) + encoded(18_000) + prose(30_000), prose(5_000), prose(5_900) + " " + encoded(1_700)]
+    found = compression_bands.measure(pa.array(texts))
+    whole = compression_bands.outside(np.array([len(t) for t in texts]), found["ratio"], compression_bands.PRODUCTION)
+    assert not whole.any() and found["kept"].tolist() == [True, False, True, False], (found, whole)
+
+
 def test_main_text_of_pages(spark, monkeypatch):
     monkeypatch.setattr(site_style_tree, "SHARE_PAGES", 3)
     # Made-up pages: one line is the same on all pages of the site, the others change.

@@ -3,8 +3,8 @@
 Zstandard finds what simple counts miss: templates, spun lists and loops
 compress too well, and encoded or random bytes hardly at all.  How well
 prose compresses depends on how much of it there is, so each length has its own
-limits.  A whole document is judged first; fixed chunks then find a bad stretch
-inside a long document that looks normal on average.
+limits.  A whole document is judged first; fixed chunks, the last of which ends with the text, then find a bad
+stretch inside a document that looks normal on average.
 
 Plain counts per document (words, symbols, repeated lines and word windows) come with
 the verdict.  A null text has no words and is rejected like an empty one.
@@ -40,7 +40,8 @@ class Bands:
         (64_000, 0.30, 0.55),
     )
     chunk_bytes: int = 4_096
-    bad_chunks: float = 0.25  # the share of full chunks outside their limits from which a document is rejected
+    bad_chunks: float = 0.25  # the share of chunks outside their limits from which a document is rejected
+    bad_row: int = 3  # chunks in a row outside their limits from which it is rejected too
     level: int = 3
     window: int = 5  # words of the windows that count as repeated
     least_words: int = 10
@@ -57,19 +58,21 @@ def outside(sizes: np.ndarray, ratios: np.ndarray, bands: Bands) -> np.ndarray:
     return (ratios < low[at]) | (ratios > high[at])
 
 
-def ratios(texts: pa.Array, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: its compression ratio (1 if empty), and the share of its full chunks beyond their limits (0 without any)."""
+def ratios(texts: pa.Array, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its compression ratio (1 if empty), the share of its chunks beyond their limits (0 without any), and whether ``bad_row`` of them are in a row."""
     data, offsets = text_bytes(texts)
     packer, view = zstandard.ZstdCompressor(level=bands.level), memoryview(data)
-    whole, share = np.ones(len(offsets) - 1), np.zeros(len(offsets) - 1)
+    whole, share, row = np.ones(len(offsets) - 1), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1, bool)
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
         if b > a:
             whole[i] = len(packer.compress(view[a:b])) / (b - a)
-        if b - a >= 2 * bands.chunk_bytes:
-            packed = [len(packer.compress(view[k : k + bands.chunk_bytes])) for k in range(a, b - bands.chunk_bytes + 1, bands.chunk_bytes)]
+        if b - a >= bands.chunk_bytes:
+            last = b - bands.chunk_bytes
+            packed = [len(packer.compress(view[k : k + bands.chunk_bytes])) for k in (*range(a, last, bands.chunk_bytes), last)]
             each = np.array(packed) / bands.chunk_bytes
-            share[i] = outside(np.full(len(each), bands.chunk_bytes), each, bands).mean()
-    return whole, share
+            bad = outside(np.full(len(each), bands.chunk_bytes), each, bands)
+            share[i], row[i] = bad.mean(), np.convolve(bad, np.ones(bands.bad_row)).max() >= bands.bad_row
+    return whole, share, row
 
 
 def measure(texts: pa.Array, bands: Bands = PRODUCTION) -> dict[str, np.ndarray]:
@@ -90,8 +93,8 @@ def measure(texts: pa.Array, bands: Bands = PRODUCTION) -> dict[str, np.ndarray]
         "n_repeat_words": per_text(covered(len(words), at[again], bands.window), first),
     }
     out["base_failed"] = (n_words < bands.least_words) | (100 * out["n_repeat_words"] > round(100 * bands.repeated_share) * n_words)
-    out["ratio"], out["bad_chunk_share"] = ratios(texts, bands)
-    bad = outside(np.diff(offsets), out["ratio"], bands) | (out["bad_chunk_share"] >= bands.bad_chunks)
+    out["ratio"], out["bad_chunk_share"], bad_row = ratios(texts, bands)
+    bad = outside(np.diff(offsets), out["ratio"], bands) | (out["bad_chunk_share"] >= bands.bad_chunks) | bad_row
     out["kept"] = ~out["base_failed"] & ~bad
     return out
 
