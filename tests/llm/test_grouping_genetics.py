@@ -26,8 +26,8 @@ def tokenizer():
 
 def test_ids_equal_the_tokenizers_for_any_white_space(tokenizer):
     rng = random.Random(2)
-    parts = [*" \t\n\r  \n\n", "\x0b", "\x0c", "\x1c", *map(chr, [0x85, 0xA0, 0x2003, 0x2028, 0x202F, 0x205F, 0x3000, 0x1680, 0x180E, 0x200B, 0x2019, 0xFEFF, 0x6F22, 0x1F642]), "é", "a", "'s", "1", "don't", "<|endoftext|>"]
-    texts = ["".join(rng.choice(parts[: rng.choice([8, 20, 40])] + ["x"]) for _ in range(rng.choice([0, 1, 2, 5, 30]))) for _ in range(3000)] + [None]
+    parts = [*" \t\n\r  \n\n", "\x0b", "\x0c", "\x1c", *map(chr, [0x85, 0xA0, 0x2003, 0x2028, 0x202F, 0x205F, 0x3000, 0x1680, 0x180E, 0x200B, 0x2019, 0xFEFF, 0x6F22, 0x1F642]), "é", "a", "'s", "1", "don't", ".", "'", "é,", "×!", "B?!", "ª", "t", "_", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts[: rng.choice([8, 20, 50])] + ["x"]) for _ in range(rng.choice([0, 1, 2, 5, 30]))) for _ in range(3000)] + [None]
     ids, ends = ByteEncoder(PATH).encode(pa.array(texts))
     assert [x.tolist() for x in np.split(ids, ends[1:-1])] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
