@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import random
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -35,7 +36,7 @@ LENGTH = 2048
 END_ID = 0
 ISLAND = 4000  # pieces that evolve together
 POPULATION = 6
-GENERATIONS = 10
+GENERATIONS = 4
 EPOCHS = 3
 EMIGRANTS = 64
 
@@ -74,16 +75,19 @@ class Island:
         self.size, self.length, self.random = size.tolist(), length, random.Random(seed)
         self.least = -(-int(size.sum()) // length)
         self.population: list[Bins] = []
+        self.worth: list[tuple[int, int]] = []  # of each: fewer bins, then more tokens together in full ones
 
     def fill(self, b: tuple[int, ...]) -> int:
         return sum(self.size[i] for i in b)
 
     def add(self, bins: Bins) -> None:
-        """Keep ``bins`` if it is among the best: fewer bins, then more tokens together in full ones."""
-        if bins not in self.population:
-            self.population.append(bins)
-            self.population.sort(key=lambda p: (len(p), -sum(self.fill(b) ** 2 for b in p)))
-            del self.population[POPULATION:]
+        """Keep ``bins`` if it is among the best and unlike the others."""
+        worth = len(bins), -sum(self.fill(b) ** 2 for b in bins)
+        if worth not in self.worth:
+            at = bisect(self.worth, worth)
+            self.worth.insert(at, worth)
+            self.population.insert(at, bins)
+            del self.population[POPULATION:], self.worth[POPULATION:]
 
     def found(self) -> None:
         """The first solutions: best fit by falling size, and with the order disturbed."""
@@ -142,7 +146,7 @@ class Island:
         island = cls(np.frombuffer(row["sizes"], np.int32), length, seed)
         for places in np.frombuffer(row["places"], np.int32).reshape(-1, len(island.size)):
             order = np.argsort(places, kind="stable")
-            island.population.append([tuple(b.tolist()) for b in np.split(order, np.flatnonzero(np.diff(places[order])) + 1)])
+            island.add([tuple(b.tolist()) for b in np.split(order, np.flatnonzero(np.diff(places[order])) + 1)])
         return island
 
 
