@@ -40,6 +40,12 @@ PAYLOADS = [
     ('{"action":"clicked"},{"action":"viewed"}', False, "unknown"),
     ('{"action":"clicked"}]', False, "unknown"),
     (' {"action":"clicked"} ', True, "clicked"),
+    # Made-up values that would close an array or an object put around them.
+    ('{"action":"clicked"}],"x":[1', False, "unknown"),
+    ('{"action":"clicked"}],"x":[{}', False, "unknown"),
+    ('{"action":"clicked"},"x":{}', False, "unknown"),
+    ('{"action":"clicked"},"_end":1,"v":{"a":1}', False, "unknown"),
+    ('{"action":"a}b","more":{"x":{}}}', True, "a}b"),
 ]
 
 
@@ -68,6 +74,12 @@ def test_wrongly_typed_fields_are_null_and_partial_objects_keep_the_rest(spark):
     assert [tuple(r) for r in rows] == [(None, "a.example", None), ("4.4.1.1", "b.example", None)]
 
 
+def test_text_after_an_object_gives_null_fields(spark):
+    texts = [p for p, valid, _ in PAYLOADS if p and not valid and p.startswith('{"action":"clicked"}')]
+    assert len(texts) >= 8
+    assert {r.action for r in with_click_fields(spark.createDataFrame([(t,) for t in texts], "value string")).collect()} == {None}
+
+
 # IP, flagged with prefixes 3.3 and 4.4.
 IPS = [
     ("4.4.8.2", True),

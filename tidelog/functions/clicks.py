@@ -18,6 +18,9 @@ code generation and works the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,23 +51,29 @@ _JSON_OPTIONS = {
 
 def _parse_schema(fields: list[str], variant_strings: bool) -> str:
     kind = lambda f: "VARIANT" if (variant_strings and f in STRING_FIELDS) else CLICK_TYPES[f].upper()
-    return f"v ARRAY<STRUCT<{', '.join(f'`{f}`: {kind(f)}' for f in fields)}>>, _end INT, `{_CORRUPT}` STRING"
+    return ", ".join([*(f"`{f}` {kind(f)}" for f in fields), f"`{_CORRUPT}` STRING"])
+
 
+def _nothing_follows(value: Column) -> Column:
+    # Spark's reader stops at the end of the first object.  If the first closing brace is also the last character, nothing can
+    # follow, which holds for nearly all records.  The others must parse inside two frames: text that breaks out of an
+    # object breaks an array, and the other way round.
+    # Each frame is read once and only where needed: Spark evaluates what occurs twice for every row.
+    def fits(before: str, after: str) -> Column:
+        framed = F.concat(F.lit('{"v":' + before), value, F.lit(after + ',"_end":1}'))
+        return F.from_json(framed, "_end INT", _JSON_OPTIONS)["_end"] == 1
 
-def _whole(value: str) -> Column:
-    # Spark's reader stops at the end of the first object.  Inside this frame, text after the object is an error.
-    return F.concat(F.lit('{"v":['), F.col(value), F.lit('],"_end":1}'))
+    closed_last = F.octet_length(F.substring_index(value, "}", 1)) + 1 == F.octet_length(value)
+    return F.when(closed_last, True).otherwise(fits("", "") & fits("[", "]"))
 
 
 def _looks_non_string(text: Column) -> Column:
     # Spark's string reader renders a non-string JSON token as its JSON text
     # (123, -4.5, true, {...}, [...]).  Only such texts need the exact check.
     # A number starts with '-' or a digit and has at most one '.', so an IP
-    # such as 1.2.3.4 passes untouched; the test avoids exception-driven casts.
-    first = F.substring(text, 1, 1)
-    dots = F.length(text) - F.length(F.replace(text, F.lit("."), F.lit("")))
-    numeric = first.isin("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9") & (dots <= 1)
-    return numeric | first.isin("{", "[") | text.isin("true", "false")
+    # such as 1.2.3.4 passes untouched.  Most texts start with a letter and fail the first comparison.
+    numeric = (text < ":") & ((text >= "0") | text.startswith("-")) & (F.substring_index(text, ".", 2) == text)
+    return numeric | text.startswith("{") | text.startswith("[") | text.isin("true", "false")
 
 
 def with_click_fields(
@@ -86,30 +95,25 @@ def with_click_fields(
     fields = list(CLICK_FIELDS if fields is None else fields)
     parse_fields = CLICK_FIELDS if validity else [f for f in CLICK_FIELDS if f in fields]
     checked = [f for f in parse_fields if f in STRING_FIELDS]
-    fast, exact = "_click_text", "_click_exact"
-    parsed = df.withColumn(fast, F.from_json(_whole(value), _parse_schema(parse_fields, False), _JSON_OPTIONS))
-    p = F.get(F.col(fast)["v"], F.lit(0))
-    suspect = {f: F.coalesce(_looks_non_string(p[f]), F.lit(False)) for f in checked}
-    any_suspect = F.lit(False)
-    for f in checked:
-        any_suspect = any_suspect | suspect[f]
+    text, exact = "_click_text", "_click_exact"
+    keep = [c for c in df.columns if c not in fields and c != valid_col]
+    parse = F.from_json(value, _parse_schema(parse_fields, False), _JSON_OPTIONS)
+    parsed = df.withColumn(text, F.when(_nothing_follows(F.col(value)), parse))
+    p, v = F.col(text), F.col(exact)
     if checked:
-        schema = _parse_schema(checked, True)
-        parsed = parsed.withColumn(exact, F.when(any_suspect, F.from_json(_whole(value), schema, _JSON_OPTIONS)))
-    v = F.get(F.col(exact)["v"], F.lit(0))
+        again = F.from_json(value, _parse_schema(checked, True), _JSON_OPTIONS)
+        parsed = parsed.withColumn(exact, F.when(reduce(or_, [_looks_non_string(p[f]) for f in checked]), again))
 
     def typed(f: str) -> Column:
         if f not in STRING_FIELDS:
             return p[f]
-        is_text = F.schema_of_variant(v[f]) == "STRING"
-        return F.when(suspect[f], F.when(is_text, F.variant_get(v[f], "$", "string"))).otherwise(p[f])
+        return F.when(v.isNull(), p[f]).when(F.schema_of_variant(v[f]) == "STRING", F.variant_get(v[f], "$", "string"))
 
-    out = [F.col(c) for c in df.columns if c not in fields and c != valid_col]
-    out += [typed(f).cast(CLICK_TYPES[f]).alias(f) for f in fields]
+    out = [F.col(c) for c in keep]
+    out += [typed(f).alias(f) for f in fields]
     if validity:
-        ok = p.isNotNull() & (F.size(F.col(fast)["v"]) == 1) & (F.col(fast)["_end"] == 1) & F.col(fast)[_CORRUPT].isNull()
-        for f in checked:
-            ok = ok & (~suspect[f] | v[f].isNull() | F.is_variant_null(v[f]) | (F.schema_of_variant(v[f]) == "STRING"))
+        kinds = F.array(*[F.schema_of_variant(v[f]) for f in checked])  # null for a missing field, VOID for JSON null
+        ok = p.isNotNull() & p[_CORRUPT].isNull() & (v.isNull() | (F.size(F.array_except(kinds, F.array(F.lit("STRING"), F.lit("VOID"), F.lit(None)))) == 0))
         out.append(F.coalesce(ok, F.lit(False)).alias(valid_col))
     # Emit the row through a one-element generator.  Catalyst pushes filters
     # through projections by inlining them, which would re-run the JSON parse
