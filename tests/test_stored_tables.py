@@ -60,31 +60,26 @@ def test_utc_hours_and_instants_in_any_session_zone(spark, data_root, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_half_written_version_is_ignored(spark, tmp_path):
+def test_half_written_merge_is_ignored(spark, tmp_path):
     path, keep_all = str(tmp_path / "table"), lambda df: df
-    merge(spark, path, spark.range(60), ["id"], keep_all)
-    merge(spark, path, spark.range(60, 65), ["id"], keep_all)
-    os.remove(f"{path}/version=1/buckets/_SUCCESS")
+    merge(spark, path, spark.range(60), keep_all)
+    merge(spark, path, spark.range(60, 65), keep_all)
+    os.remove(f"{path}/merge-000000001/_SUCCESS")
     assert read_current(spark, path).count() == 60
-    assert merge(spark, path, spark.range(60, 63), ["id"], keep_all).count() == 63
+    assert merge(spark, path, spark.range(60, 63), keep_all).count() == 63
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+def test_merge_replaces_adds_and_deletes_rows(spark, tmp_path):
     path = str(tmp_path / "table")
-    upsert = lambda df: latest_per_key(df, ["id"], order="rev", tombstone=None)
-    drop_zero = lambda df: upsert(df).where("rev <> 0")
+    upsert = lambda df: latest_per_key(df, ["id"], order="rev", tombstone=None).where("rev <> 9")
     rows = lambda ids, rev: spark.range(*ids).select("id", F.lit(rev).alias("rev"))
-    merge(spark, path, rows((0, 200), 1), ["id"], upsert, buckets=16)
-    merge(spark, path, rows((7, 8), 2), ["id"], upsert)
-    assert len([d for d in os.listdir(f"{path}/version=1/rows") if "=" in d]) == 1
-    # The key comes in another integer type and with a column the table doesn't have yet.
-    wider = rows((300, 301), 5).select(F.col("id").cast("int"), "rev", F.lit("new").alias("note"))
-    found = merge(spark, path, wider, ["id"], lambda df: upsert(df))
-    assert as_multiset(found.where("id in (7, 8, 300)").collect()) == [(7, 2, None), (8, 1, None), (300, 5, "new")]
-    assert found.count() == 201
-    assert merge(spark, path, rows((0, 0), 1), ["id"], upsert).count() == 201
-    gone = merge(spark, str(tmp_path / "other"), rows((0, 9), 0), ["id"], drop_zero)
-    assert gone.count() == 0 and gone.columns == ["id", "rev"]
+    merge(spark, path, rows((0, 20), 1), upsert)
+    merge(spark, path, rows((7, 8), 2), upsert)
+    # A column the table doesn't have yet.
+    merge(spark, path, rows((30, 31), 5).withColumn("note", F.lit("new")), upsert)
+    found = merge(spark, path, rows((0, 5), 9), upsert)
+    assert as_multiset(found.where("id in (4, 7, 8, 30)").collect()) == [(7, 2, None), (8, 1, None), (30, 5, "new")]
+    assert found.count() == 16
 
 
 def test_tumbling_counts_keep_open_windows_and_drop_closed_ones(spark, tmp_path):

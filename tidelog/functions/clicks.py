@@ -39,7 +39,7 @@ UNKNOWN_ACTION = "unknown"
 
 _CORRUPT = "_corrupt_record"
 # Strict JSON: no single quotes, unquoted names, comments or NaN literals.
-_JSON_OPTIONS = {
+STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
@@ -54,14 +54,15 @@ def _parse_schema(fields: list[str], variant_strings: bool) -> str:
     return ", ".join([*(f"`{f}` {kind(f)}" for f in fields), f"`{_CORRUPT}` STRING"])
 
 
-def _nothing_follows(value: Column) -> Column:
+def nothing_follows(value: Column) -> Column:
+    """False if text follows a JSON object in ``value``."""
     # Spark's reader stops at the end of the first object.  If the first closing brace is also the last character, nothing can
     # follow, which holds for nearly all records.  The others must parse inside two frames: text that breaks out of an
     # object breaks an array, and the other way round.
     # Each frame is read once and only where needed: Spark evaluates what occurs twice for every row.
     def fits(before: str, after: str) -> Column:
         framed = F.concat(F.lit('{"v":' + before), value, F.lit(after + ',"_end":1}'))
-        return F.from_json(framed, "_end INT", _JSON_OPTIONS)["_end"] == 1
+        return F.from_json(framed, "_end INT", STRICT_JSON)["_end"] == 1
 
     closed_last = F.octet_length(F.substring_index(value, "}", 1)) + 1 == F.octet_length(value)
     return F.when(closed_last, True).otherwise(fits("", "") & fits("[", "]"))
@@ -97,11 +98,11 @@ def with_click_fields(
     checked = [f for f in parse_fields if f in STRING_FIELDS]
     text, exact = "_click_text", "_click_exact"
     keep = [c for c in df.columns if c not in fields and c != valid_col]
-    parse = F.from_json(value, _parse_schema(parse_fields, False), _JSON_OPTIONS)
-    parsed = df.withColumn(text, F.when(_nothing_follows(F.col(value)), parse))
+    parse = F.from_json(value, _parse_schema(parse_fields, False), STRICT_JSON)
+    parsed = df.withColumn(text, F.when(nothing_follows(F.col(value)), parse))
     p, v = F.col(text), F.col(exact)
     if checked:
-        again = F.from_json(value, _parse_schema(checked, True), _JSON_OPTIONS)
+        again = F.from_json(value, _parse_schema(checked, True), STRICT_JSON)
         parsed = parsed.withColumn(exact, F.when(reduce(or_, [_looks_non_string(p[f]) for f in checked]), again))
 
     def typed(f: str) -> Column:

@@ -1,26 +1,15 @@
-"""Target tables that are merged into, rewriting only what a merge touches.
+"""Tables that are merged into: each merge writes the whole new state to a new folder.
 
-Rows are dealt into a fixed number of buckets by a hash of their key.  Each merge writes a
-new folder ``version=<n>`` with two parts:
-
-- ``rows``: the new state of the buckets that incoming rows fall into, one folder each;
-- ``buckets``: for every bucket, the version that holds its rows from now on (null for an empty one).
-
-All other buckets stay where they are.  A version counts only once its list of buckets is
-complete (``_SUCCESS``, which Spark writes last), so a merge that failed half-way leaves the
-previous version current.  Nothing is ever overwritten: the next merge takes a new number.
+A folder counts once Spark has written ``_SUCCESS`` in it, which it does last.  So a merge that
+failed half-way leaves the state before it current, and nothing is ever overwritten.  Older folders stay; the
+owner of the table decides when to delete them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-VERSION = "version"
-BUCKET = "key_bucket"  # names the folders of a version's rows
-BUCKETS = 64  # of a new table; more let smaller merges of a larger table touch less of it
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,71 +23,29 @@ def _found(spark: SparkSession, pattern: str) -> list[str]:
     return [f.getPath().toString() for f in found or []]
 
 
-def _numbers(paths: Iterable[str], name: str) -> list[int]:
-    """The numbers n of all folders ``<name>=<n>`` in ``paths``."""
-    return [int(part.partition("=")[2]) for path in paths for part in path.split("/")[-3:] if part.startswith(f"{name}=")]
-
-
-def current_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest committed version, or None for a new table."""
-    return max(_numbers(_found(spark, f"{path}/{VERSION}=*/buckets/_SUCCESS"), VERSION), default=None)
-
-
-def _bucket_list(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/{VERSION}={version}/buckets")
-
-
-def _read(spark: SparkSession, path: str, version: int, only: set[int] | None = None) -> DataFrame:
-    """The table as of ``version``, or some of its buckets."""
-    listed = _bucket_list(spark, path, version)
-    schema = listed.schema["row"].dataType
-    held = [(r.bucket, r.held) for r in listed.select("bucket", "held").collect() if r.held is not None]
-    folders = [f"{path}/{VERSION}={v}/rows/{BUCKET}={b}" for b, v in held if only is None or b in only]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of the table, or None for a new table."""
-    version = current_version(spark, path)
-    return None if version is None else _read(spark, path, version)
+    """The state after the last complete merge, or None for a new table."""
+    complete = _found(spark, f"{path}/merge-*/_SUCCESS")
+    return spark.read.parquet(max(complete).rpartition("/")[0]) if complete else None
 
 
 def merge(
     spark: SparkSession,
     path: str,
     incoming: DataFrame,
-    keys: list[str],
     combine: Callable[[DataFrame], DataFrame],
     current_as_input: Callable[[DataFrame], DataFrame] | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge ``incoming`` into the table at ``path`` and return the new state.
 
-    ``combine`` receives the current rows of the touched buckets together with the
-    incoming rows and returns their new state (for an upsert: the latest row per
-    key).  It must treat each value of ``keys`` by itself and keep these columns.
-    ``current_as_input`` restates current rows in the shape of incoming ones when
-    the two differ.  ``buckets`` applies to a new table and is fixed from then on.
+    ``combine`` turns the current rows and the incoming ones, together, into the new state (for
+    an upsert: the latest row per key).  ``current_as_input`` restates current rows in the shape of
+    incoming ones when the two differ.
     """
-    version = current_version(spark, path)
-    held = {} if version is None else {r.bucket: r.held for r in _bucket_list(spark, path, version).collect()}
-    n = len(held) or buckets
-    # As text, so that a key hashes alike whichever integer type it comes in.
-    bucket = F.pmod(F.xxhash64(*(F.col(k).cast("string") for k in keys)), F.lit(n)).cast("int")
-    touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
-    both = incoming
-    if version is not None:
-        current = _read(spark, path, version, touched)
+    current, both = read_current(spark, path), incoming
+    if current is not None:
         both = (current_as_input(current) if current_as_input else current).unionByName(incoming, allowMissingColumns=True)
-    state = combine(both)
-
-    number = max(_numbers(_found(spark, f"{path}/{VERSION}=*"), VERSION), default=-1) + 1
-    folder = f"{path}/{VERSION}={number}"
-    # Rebalancing gives each bucket few files, and splits those too large for one task.
-    state.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{folder}/rows")
-    filled = set(_numbers(_found(spark, f"{folder}/rows/{BUCKET}=*"), BUCKET))
-    now = [(b, (number if b in filled else None) if b in touched else held.get(b)) for b in range(n)]
-    # The column ``row`` is always null: its type records the table's columns.
-    listed = spark.createDataFrame(now, "bucket int, held int").withColumn("row", F.lit(None).cast(state.schema))
-    listed.coalesce(1).write.parquet(f"{folder}/buckets")
-    return _read(spark, path, number)
+    number = max((int(f.rpartition("-")[2]) for f in _found(spark, f"{path}/merge-*")), default=-1) + 1
+    folder = f"{path}/merge-{number:09d}"
+    combine(both).write.parquet(folder)
+    return spark.read.parquet(folder)
