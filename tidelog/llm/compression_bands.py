@@ -3,7 +3,7 @@
 Zstandard finds what simple counts miss: templates, spun lists and loops
 compress too well, and encoded or random bytes hardly at all.  How well
 prose compresses depends on how much of it there is, so each length has its own
-limits.  A whole document is judged first; fixed chunks, the last of which ends with the text, then find a bad
+limits.  They hold for letters of one byte: a text mostly in another script is measured as if its letters had one as well.  A whole document is judged first; fixed chunks, the last of which ends with the text, then find a bad
 stretch inside a document that looks normal on average.
 
 Plain counts per document (words, symbols, repeated lines and word windows) come with
@@ -58,21 +58,38 @@ def outside(sizes: np.ndarray, ratios: np.ndarray, bands: Bands) -> np.ndarray:
     return (ratios < low[at]) | (ratios > high[at])
 
 
-def ratios(texts: pa.Array, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: its compression ratio (1 if empty), the share of its chunks beyond their limits (0 without any), and whether ``bad_row`` of them are in a row."""
+def one_byte_letters(text: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of a text, with a single byte for each letter if most have several.
+
+    A script with few letters keeps them apart by their last eight bits.  Characters from U+3000 on belong to scripts with thousands and get two bytes.
+    """
+    letters = np.count_nonzero((text & 0xC0) != 0x80)
+    if 3 * np.count_nonzero(text >= 0xC0) < letters:
+        return text
+    code = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), "<u4")
+    both = np.stack([code >> 8 & 0xFF, code & 0xFF], 1).astype(np.uint8)
+    keep = np.ones(both.shape, bool)
+    keep[:, 0] = code >= 0x3000
+    return both[keep]
+
+
+def ratios(texts: pa.Array, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its size, its compression ratio (1 if empty), the share of its chunks beyond their limits (0 without any), and whether ``bad_row`` of them are in a row."""
     data, offsets = text_bytes(texts)
-    packer, view = zstandard.ZstdCompressor(level=bands.level), memoryview(data)
-    whole, share, row = np.ones(len(offsets) - 1), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1, bool)
+    packer, n = zstandard.ZstdCompressor(level=bands.level), len(offsets) - 1
+    sizes, whole, share, row = np.zeros(n, np.int64), np.ones(n), np.zeros(n), np.zeros(n, bool)
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-        if b > a:
-            whole[i] = len(packer.compress(view[a:b])) / (b - a)
-        if b - a >= bands.chunk_bytes:
-            last = b - bands.chunk_bytes
-            packed = [len(packer.compress(view[k : k + bands.chunk_bytes])) for k in (*range(a, last, bands.chunk_bytes), last)]
+        text = memoryview(one_byte_letters(data[a:b]))
+        size = sizes[i] = len(text)
+        if size:
+            whole[i] = len(packer.compress(text)) / size
+        if size >= bands.chunk_bytes:
+            last = size - bands.chunk_bytes
+            packed = [len(packer.compress(text[k : k + bands.chunk_bytes])) for k in (*range(0, last, bands.chunk_bytes), last)]
             each = np.array(packed) / bands.chunk_bytes
             bad = outside(np.full(len(each), bands.chunk_bytes), each, bands)
             share[i], row[i] = bad.mean(), np.convolve(bad, np.ones(bands.bad_row)).max() >= bands.bad_row
-    return whole, share, row
+    return sizes, whole, share, row
 
 
 def measure(texts: pa.Array, bands: Bands = PRODUCTION) -> dict[str, np.ndarray]:
@@ -93,8 +110,8 @@ def measure(texts: pa.Array, bands: Bands = PRODUCTION) -> dict[str, np.ndarray]
         "n_repeat_words": per_text(covered(len(words), at[again], bands.window), first),
     }
     out["base_failed"] = (n_words < bands.least_words) | (100 * out["n_repeat_words"] > round(100 * bands.repeated_share) * n_words)
-    out["ratio"], out["bad_chunk_share"], bad_row = ratios(texts, bands)
-    bad = outside(np.diff(offsets), out["ratio"], bands) | (out["bad_chunk_share"] >= bands.bad_chunks) | bad_row
+    sizes, out["ratio"], out["bad_chunk_share"], bad_row = ratios(texts, bands)
+    bad = outside(sizes, out["ratio"], bands) | (out["bad_chunk_share"] >= bands.bad_chunks) | bad_row
     out["kept"] = ~out["base_failed"] & ~bad
     return out
 
