@@ -127,9 +127,12 @@ def stream_events_per_minute(spark: SparkSession, tables_dir: str, work_dir: str
 def fraud_stream_alerts(
     spark: SparkSession, tables_dir: str, prefixes: list[str] | None = None, work_dir: str | None = None, trigger: dict | None = None
 ) -> DataFrame | StreamingQuery:
-    """Every event whose IP has the blocked prefix 4.4, emitted as it arrives."""
-    c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key"])
-    flagged = c.where(is_blocked_ip(F.col("ip"), prefixes or ["4.4"])).select(*PARSED_COLUMNS)
+    """Every event whose IP has the blocked prefix 4.4, emitted as it arrives.
+
+    Copies of a record are equal, so only flagged ones need to be remembered.
+    """
+    c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key"], dedupe=False)
+    flagged = distinct_records(c.where(is_blocked_ip(F.col("ip"), prefixes or ["4.4"]))).select(*PARSED_COLUMNS)
     return _job(spark, flagged, "fraud-alerts", "append", sinks.read_appended, work_dir, trigger, name="fraud_alerts", cadence=EVERY_3_SECONDS)
 
 
@@ -150,8 +153,8 @@ def stream_blocklist_alerts(spark: SparkSession, tables_dir: str, work_dir: str
 
 def fraud_detection_app(spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Forward every valid flagged record, key and value unchanged, to the ``fraud`` topic."""
-    c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key", "value"], fields=["ip"], validity=True)
-    flagged = c.where(F.col("is_valid") & is_blocked_ip(F.col("ip"))).select(
+    c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key", "value"], fields=["ip"], validity=True, dedupe=False)
+    flagged = distinct_records(c.where(F.col("is_valid") & is_blocked_ip(F.col("ip")))).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value"
     )
     return _job(spark, flagged, "fraud", "append", sinks.read_appended, work_dir, trigger, name="fraud", output="fraud")

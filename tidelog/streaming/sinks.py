@@ -90,8 +90,14 @@ def keyed_insert_writer(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(keys)
+        rows = batch.dropDuplicates(keys).persist()  # read several times below
+        try:
+            insert(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def insert(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         if progress_path and range_col is not None:
             progress = rows.groupBy(*partition_by).agg(F.max(range_col).alias(f"max_{range_col}"))
             progress.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
