@@ -19,6 +19,8 @@ NOISE_WORDS = frozenset(
     "footer form header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that hold running text.  What their names mean is left to the site's other pages: "market-share" is no button.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dd dt td th figcaption".split())
 #: Elements that the start of another one ends, if it is open.
 CLOSED_BY = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 ARTICLE = frozenset(("article", "main"))
@@ -32,6 +34,7 @@ class Tag(NamedTuple):
     name: str
     closing: bool
     noise: bool
+    named: bool  # running text with a name that may mean noise
     style: str  # the element as the site style tree tells it apart: its name and classes
 
 
@@ -40,6 +43,8 @@ class Block(NamedTuple):
     style: str
     noise: bool
     article: bool
+    named: bool
+    links: float  # the share of its characters that lie in links
 
 
 @lru_cache(maxsize=50_000)
@@ -50,32 +55,40 @@ def read_tag(text: str) -> Tag | None:
     name, names = found[2].lower(), {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(text)}
     words = set(re.split(r"[\s_-]+", " ".join(names.values()).lower()))
     inside = name in ARTICLE or name == "body"
-    return Tag(name, bool(found[1]), name in NOISE or not inside and not words.isdisjoint(NOISE_WORDS), f"{name}.{names['class']}" if names.get("class") else name)
+    told = not inside and not words.isdisjoint(NOISE_WORDS)
+    return Tag(name, bool(found[1]), name in NOISE or told and name not in RUNNING, told and name in RUNNING, f"{name}.{names['class']}" if names.get("class") else name)
 
 
 def page_blocks(html: str) -> list[Block]:
     """All blocks with text, in page order.  White space inside a block is one space; unclosed and truncated elements end with the page."""
     out: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, style of the branch, noise, in an article
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]  # name, style of the branch, noise, in an article, named
+    in_link, size, linked = False, 0, 0
 
     def end_block() -> None:
+        nonlocal size, linked
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                _, style, noise, article = stack[-1]
-                out.append(Block(text, style, noise, article))
+                _, style, noise, article, named = stack[-1]
+                out.append(Block(text, style, noise, article, named, linked / max(size, 1)))
             parts.clear()
+            size = linked = 0
 
     at = 0
     for found in _TOKEN.finditer(html):
         if found.start() > at:
             parts.append(html[at : found.start()])
+            size += len(parts[-1].strip())
+            linked += len(parts[-1].strip()) if in_link else 0
         at = found.end()
         tag = None if found[1] else read_tag(found[0])
         if tag is None:
             continue
         if tag.name in INLINE:
-            if tag.name == "br":
+            if tag.name == "a":
+                in_link = not tag.closing
+            elif tag.name == "br":
                 parts.append(" ")
             continue
         end_block()
@@ -87,8 +100,8 @@ def page_blocks(html: str) -> list[Block]:
         elif tag.name not in VOID:
             if (ends := CLOSED_BY.get(tag.name)) and stack[-1][0] in ends.split() or stack[-1][0] == "p":
                 stack.pop()
-            _, style, noise, article = stack[-1]
-            stack.append((tag.name, f"{style}>{tag.style}", noise or tag.noise, article or tag.name in ARTICLE))
+            _, style, noise, article, named = stack[-1]
+            stack.append((tag.name, f"{style}>{tag.style}", noise or tag.noise, article or tag.name in ARTICLE, named or tag.named))
     parts.append(html[at:])
     end_block()
     return out

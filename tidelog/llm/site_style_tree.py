@@ -7,11 +7,14 @@ the entropy of a branch's texts over the site's pages, from 0 (always the same)
 another).  Branches of low importance are removed from each page.  Copies of a page, such as one article under
 several addresses, count once: they say nothing about the layout.
 
-Adverts and links often change from page to page, though, so entropy alone would keep
-them.  How an element presents itself counts as well: elements and class names meant for navigation, notices, forms,
-adverts or comments have no importance.  Where a page marks its article, what lies beside it must differ in
-form as well as in text: a box holds another advert on every page but is always built alike, while running
-text has other paragraphs and headings each time.  So pages that mark only teasers as articles keep their text.
+Adverts and links often change from page to page, though, so entropy of the text alone would keep
+them.  So the way a branch presents itself counts as well: a box holds another advert on every page but is always built
+alike, while running text has other paragraphs and headings each time; a menu is made of links; and the
+branch with most of the text is rarely a box.  The importance of a branch is the product of these.
+
+What a page says about itself is the starting point.  Elements for navigation, forms and the like never hold the text.  An
+article's blocks need only differ from page to page; blocks beside it, and running text whose class sounds like a
+button or notice, go unless the tree finds them important.  Where nothing is marked, the tree decides alone.
 
 One site may have a third of all pages.  Its tree is never gathered: texts are counted per
 branch, which combines before the shuffle, and only the branches that a page's own markup misjudges come
@@ -40,6 +43,7 @@ class Importance:
     least: float = 0.3  # of a branch, to stay
     pages: int = 5  # on which a branch must occur to be judged
     forms: int = 20  # equally frequent forms of an element that give its form full importance
+    large: float = 1 / 3  # share of a page's text in an element that does the same where nothing is marked
 
 
 PRODUCTION = Importance()
@@ -47,62 +51,75 @@ SHARE_PAGES = 2000  # of a site that has all pages; smaller sites have smaller s
 
 
 class Part(NamedTuple):
-    """A block of a page that isn't noise by its names."""
+    """A block of a page that may be part of its text."""
 
     text: str
     branch: str
-    main: bool  # in the article, or on a page that marks none
+    main: bool  # whether it is, as far as the page itself tells
+    links: float
 
 
-BESIDE = "beside "  # starts the branches that lie beside a page's article
+#: How branches begin, by what a page tells about them.
+ARTICLE, BESIDE, NAMED, UNMARKED = "article ", "beside ", "named ", "unmarked "
 
 
 def candidates(html: str | None) -> list[Part]:
     """The blocks of a page that may be its text.  An article inside an element of noise, such as a comment, marks nothing."""
     blocks = [b for b in page_blocks(html or "") if not b.noise]
     marked = any(b.article for b in blocks)
-    return [Part(b.text, b.style if (main := b.article or not marked) else BESIDE + b.style, main) for b in blocks]
+    kind = lambda b: NAMED if b.named else UNMARKED if not marked else ARTICLE if b.article else BESIDE
+    return [Part(b.text, (k := kind(b)) + b.style, k in (ARTICLE, UNMARKED), b.links) for b in blocks]
 
 
 def misjudged_branches(pages: DataFrame, rules: Importance) -> DataFrame:
-    """Rows (host, branches): per site, the main branches of too little importance, and those beside the article of enough.
+    """Rows (host, branches): per site, the branches whose importance speaks against what their pages tell.
 
     ``pages`` has columns host and html.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "page", "branch", "text", "form"]
+        names = ["host", "page", "branch", "text", "form", "share", "links"]
         for batch in batches:
             rows = []
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 parts = [] if site is None else candidates(html)
                 content = blake2b("\n".join(b.text for b in parts if b.main).encode("utf-8", "replace"), digest_size=16).hexdigest()
                 rows += [(site, content, *x) for x in _by_branch(parts)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(len(names))], names)
+            kinds = [pa.string()] * 5 + [pa.float64()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[k]) for k in range(len(names))], names)
 
-    nodes = pages.select("host", "html").mapInArrow(count, "host string, page string, branch string, text string, form string")
-    each = nodes.select("host", "page", "branch", F.xxhash64("text").alias("text"), F.xxhash64("form").alias("form")).distinct()
+    nodes = pages.select("host", "html").mapInArrow(count, "host string, page string, branch string, text string, form string, share double, links double")
+    each = nodes.select("host", "page", "branch", F.xxhash64("text").alias("text"), F.xxhash64("form").alias("form"), "share", "links").distinct()
     values = F.explode(F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("text", "form"))))
-    same = each.select("host", "branch", values.alias("v")).groupBy("host", "branch", "v").agg(F.count("*").alias("n"))
+    same = each.select("host", "branch", "share", "links", values.alias("v")).groupBy("host", "branch", "v").agg(F.count("*").alias("n"), F.sum("share").alias("share"), F.sum("links").alias("links"))
     spread = lambda kind: F.sum(F.when(F.col("v.kind") == kind, F.expr("n * ln(n)")).otherwise(0.0))
-    branch = same.groupBy("host", "branch").agg((F.sum("n") / 2).alias("pages"), spread("text").alias("text"), spread("form").alias("form"))
+    branch = same.groupBy("host", "branch").agg((F.sum("n") / 2).alias("pages"), spread("text").alias("text"), spread("form").alias("form"), (F.sum("share") / F.sum("n")).alias("share"), (F.sum("links") / F.sum("n")).alias("links"))
     entropy = lambda kind: F.log("pages") - F.col(kind) / F.col("pages")
     text = entropy("text") / F.log(F.greatest("pages", F.lit(2.0)))
     form = F.least(entropy("form") / math.log(rules.forms), F.lit(1.0))
-    beside = F.col("branch").startswith(BESIDE)
-    wrong = F.when(beside, text * form >= rules.least).otherwise(text < rules.least)
+    is_kind = F.col("branch").startswith
+    # A heading may stand alone in its element, which then is always built alike.
+    built = F.when(F.col("branch").rlike(r">h[1-3](\.[^>]*)?$"), 1.0).otherwise(F.greatest(form, F.when(is_kind(UNMARKED), F.least(F.col("share") / rules.large, F.lit(1.0))).otherwise(0.0)))
+    important = F.when(is_kind(ARTICLE), text).otherwise(text * built * (1 - F.col("links"))) >= rules.least
+    wrong = important != (is_kind(ARTICLE) | is_kind(UNMARKED))
     return branch.where((F.col("pages") >= rules.pages) & wrong).groupBy("host").agg(F.collect_set("branch").alias("branches"))
 
 
-def _by_branch(parts: list[Part]) -> list[tuple[str, str, str]]:
-    """Each branch of a page with the text of all blocks at its place in the tree, and the form of the element around them: what stands in it, in order."""
-    texts: dict[str, list[str]] = {}
+def _by_branch(parts: list[Part]) -> list[tuple[str, str, str, float, float]]:
+    """Each branch of a page: the text of all blocks at its place in the tree; the form of the element around them, which is what stands in it, in order; that element's share of the page's text; and the share of links."""
+    texts: dict[str, list[Part]] = {}
     forms: dict[str, list[str]] = {}
+    sizes: dict[str, int] = {}
     for b in parts:
-        around, _, own = b.branch.rpartition(">")
-        texts.setdefault(b.branch, []).append(b.text)
+        around, _, own = b.branch.partition(" ")[2].rpartition(">")
+        texts.setdefault(b.branch, []).append(b)
         forms.setdefault(around, []).append(own)
-    return [(branch, "\n".join(own), ">".join(forms[branch.rpartition(">")[0]])) for branch, own in texts.items()]
+        sizes[around] = sizes.get(around, 0) + len(b.text)
+    whole, out = max(1, sum(sizes.values())), []
+    for branch, own in texts.items():
+        around, size = branch.partition(" ")[2].rpartition(">")[0], sum(len(b.text) for b in own)
+        out.append((branch, "\n".join(b.text for b in own), ">".join(forms[around]), sizes[around] / whole, sum(b.links * len(b.text) for b in own) / size))
+    return out
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", rules: Importance = PRODUCTION) -> DataFrame:
