@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tidelog.plans import clickstream, fraud, ingest, logs, metrics, streams, topics
+from tidelog.plans import billing, captured, clickstream, feeds, fraud, ingest, journeys, logs, metrics, streams, topics, watch
 from tidelog.session import build_session
 
-MODULES = [clickstream, topics, fraud, logs, ingest, metrics, streams]
+MODULES = [clickstream, topics, fraud, journeys, watch, logs, ingest, captured, metrics, streams, billing, feeds]
 
 
 def available() -> dict:
