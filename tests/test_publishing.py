@@ -14,10 +14,11 @@ from tidelog.functions.clicks import with_click_fields
 from tidelog.plans.clickstream import parse_clicks, sample_rows
 from tidelog.plans.topics import (
     clickstream_csv_publish,
-    compare_multisets,
     clickstream_json_publish,
+    compare_multisets,
     compressed_log_write,
     repartition_by_key,
+    row_sums,
 )
 
 FIELDS = ["timestamp", "ip", "user", "action", "domain", "campaign", "cost"]
@@ -96,3 +97,11 @@ def test_multiset_comparison_counts_repeats_and_nulls(spark):
     assert compare_multisets(a, same) == (3, 0)
     assert compare_multisets(a, fewer) == (2, 1)
     assert compare_multisets(a, changed) == (3, 2)
+
+
+def test_equal_rows_are_compared_without_a_shuffle_of_rows(spark):
+    # Made-up rows: values that change places with a null, and counts that differ while the number of rows doesn't.
+    rows = spark.createDataFrame([("x", None), ("x", None), (None, "y")], "k string, v string")
+    assert row_sums(rows) == row_sums(rows.select("v", "k").repartition(3))
+    for other in ([("x", None), (None, "x"), (None, "y")], [("x", None), (None, "y"), (None, "y")]):
+        assert row_sums(rows) != row_sums(spark.createDataFrame(other, "k string, v string"))

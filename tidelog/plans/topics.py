@@ -369,12 +369,24 @@ SELECT "partition", "offset", CASE WHEN is_valid AND action IS NOT NULL AND acti
 CODECS = ["none", "gzip", "snappy", "lz4", "zstd"]
 
 
+def row_sums(rows: DataFrame) -> tuple:
+    """The number of rows and the sums of four hashes of each, whatever their order."""
+    # Hashing skips nulls, so each column also says whether it is one.
+    cells = [c for name in sorted(rows.columns) for c in (F.col(name).isNull(), F.col(name))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(19, 0)")) for seed in range(4)]
+    return tuple(rows.agg(F.count("*"), *sums).first())
+
+
 def compare_multisets(written: DataFrame, read: DataFrame) -> tuple[int, int]:
     """Rows read, and distinct rows whose count differs between the two sides.
 
-    One aggregation grouped by all columns (nulls equal) counts every
-    distinct row on both sides; zero differing rows means equal multisets.
+    Four 64-bit hashes of every row are summed on both sides, which moves no rows.  Equal sums
+    mean equal multisets.  If they differ, one aggregation grouped by all columns (nulls equal) counts every
+    distinct row on both sides.
     """
+    sums = row_sums(written), row_sums(read)
+    if sums[0] == sums[1]:
+        return sums[1][0], 0
     signed = written.withColumn("_side", F.lit(1)).unionByName(read.withColumn("_side", F.lit(-1)))
     per_row = signed.groupBy(*written.columns).agg(
         F.count_if(F.col("_side") == 1).alias("_written"), F.count_if(F.col("_side") == -1).alias("_read")
@@ -386,11 +398,9 @@ def compare_multisets(written: DataFrame, read: DataFrame) -> tuple[int, int]:
 def compressed_log_write(spark: SparkSession, tables_dir: str, codecs: list[str] | None = None, work_dir: str | None = None) -> DataFrame:
     """Write the whole log with each codec, read it back, and compare.
 
-    ``same_rows`` is an exact multiset comparison: every distinct row is
-    counted on the written and on the read side in one aggregation grouped
-    by all columns (nulls equal), and any difference in the two counts is a
-    mismatch; the same pass totals the rows read back.  ``bytes`` is the size
-    of the files written.
+    ``same_rows`` compares both sides as multisets, column for column
+    (:func:`compare_multisets`); the same pass totals the rows read back.
+    ``bytes`` is the size of the files written.
     """
     base = work_dir or new_work_dir(spark, "codecs")
     original = spark.read.parquet(table_path(tables_dir, "click_log"))
