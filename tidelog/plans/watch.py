@@ -77,12 +77,16 @@ def json_kind(value: Column) -> Column:
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field and JSON type found in the payloads, how often, since when, and whether it is declared so."""
     parsed = F.when(nothing_follows(F.col("value")), F.from_json("value", "map<string, variant>", STRICT_JSON))
-    # Only names and types cross the shuffle that removes copies of records.
+    # Only names and types cross the shuffle that removes copies of records, as one text each: in memory, arrays take several times more.
     found = F.array_distinct(F.transform(F.map_keys("_fields"), lambda k: F.struct(k.alias("field"), json_kind(F.element_at("_fields", k)).alias("type"))))
     log = click_log(spark, tables_dir).select(*RECORD_ID, "timestamp", F.explode(F.array(parsed)).alias("_fields"))
-    fields = distinct_records(log.select(*RECORD_ID, "timestamp", found.alias("found"))).select("timestamp", F.inline("found"))
+    # They compress so well that merging small partitions would fill a task's memory, hence the fixed number.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = distinct_records(log.select(*RECORD_ID, "timestamp", F.to_json(F.map_from_entries(found)).alias("shape")), partitions)
+    shapes = records.groupBy("shape").agg(F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    fields = shapes.select("n", "first", "last", F.explode(F.from_json("shape", "map<string, string>")).alias("field", "type"))
     declared = F.create_map(*(F.lit(x) for pair in DECLARED_KINDS.items() for x in pair))
-    counted = fields.groupBy("field", "type").agg(F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    counted = fields.groupBy("field", "type").agg(F.sum("n").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     kind = F.element_at(declared, F.col("field"))
     return counted.withColumn("declared", F.coalesce((kind == F.col("type")) | (kind.isNotNull() & (F.col("type") == "null")), F.lit(False)))
 
