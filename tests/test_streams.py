@@ -99,3 +99,15 @@ def test_foreach_runs_once_per_streamed_row(spark, data_root, tmp_path):
     rows = streams.topic_stream(spark, tables).select("offset")
     start_foreach(rows, effect, str(tmp_path / "ck")).awaitTermination()
     assert counter.value == spark.read.parquet(os.path.join(tables, "click_log.parquet")).count()
+
+
+def test_resumable_copy_remembers_records_in_its_output_only(spark, tmp_path):
+    # Made-up records, one without an offset; the second file repeats the first.
+    columns = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    rows = [("k", str(i), "t", 0, i, None) for i in range(5)] + [("k", "none", "t", 0, None, None)]
+    feed, out, checkpoint = (str(tmp_path / x) for x in ("feed", "out", "ck"))
+    for some in (rows, [*rows, ("k", "5", "t", 0, 5, None)]):
+        spark.createDataFrame(some, columns).coalesce(1).write.mode("append").parquet(feed)
+        streams.resumable_copy(spark, feed, out, checkpoint).awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["0", "1", "2", "3", "4", "5", "none"]
+    assert not os.path.exists(f"{checkpoint}/state")

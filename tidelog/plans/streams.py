@@ -244,14 +244,12 @@ def resumable_copy(spark: SparkSession, source_folder: str, output: str, checkpo
     and a run without it replays everything.  Beside it, ``<checkpoint>-progress``
     records per topic and partition the largest offset each batch handled.  The sink inserts only records
     whose (topic, partition, offset) is new, so neither a retried batch nor
-    a replay adds copies.
+    a replay nor a repeated record adds copies, and the stream itself needs no memory of what it has read.
     """
-    stream = read_topic_stream(spark, source_folder, "*.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
-    records = distinct_records(stream)
+    records = read_topic_stream(spark, source_folder, "*.parquet", ENVELOPE_SCHEMA, max_files_per_trigger)
     sink = sinks.keyed_insert_writer(
         output, ["topic", "partition", "offset"], ["topic", "partition"], range_col="offset", progress_path=f"{checkpoint}-progress"
     )
-    use_rocksdb_state(spark)
     return start(records, sink, checkpoint, "append", None, "resumable_copy")
 
 

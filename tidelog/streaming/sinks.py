@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.sources.tables import _exists
@@ -70,6 +70,11 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame | None:
     return df.where(F.col(BATCH) == last).drop(BATCH)
 
 
+def _equal(a: DataFrame, b: DataFrame, columns: list[str]) -> list[Column]:
+    """Join conditions under which nulls are equal."""
+    return [a[c].eqNullSafe(b[c]) for c in columns]
+
+
 def keyed_insert_writer(
     path: str,
     keys: list[str],
@@ -106,13 +111,13 @@ def keyed_insert_writer(
         if _exists(spark, path):
             existing = spark.read.parquet(path).select(*keys)
             if range_col is not None:
-                lo, hi = rows.agg(F.min(range_col), F.max(range_col)).first()
-                if lo is None:
+                lo, hi, n = rows.agg(F.min(range_col), F.max(range_col), F.count("*")).first()
+                if not n:
                     return
-                existing = existing.where(F.col(range_col).between(lo, hi))
+                existing = existing.where(F.col(range_col).isNull() | F.col(range_col).between(lo, hi))
             touched = rows.select(*partition_by).distinct()
-            existing = existing.join(touched, partition_by, "left_semi")
-            rows = rows.join(existing, keys, "left_anti")
+            existing = existing.join(touched, _equal(existing, touched, partition_by), "left_semi")
+            rows = rows.join(existing, _equal(rows, existing, keys), "left_anti")
         rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     return write
