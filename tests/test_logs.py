@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import zlib
 
 from pyspark.sql import functions as F
 
+from tests.conftest import as_multiset
 from tidelog.operators.compaction import compact_below, latest_per_key
-from tidelog.plans.logs import consumer_lag
+from tidelog.plans.logs import consumer_lag, late_records
 
 ENVELOPE = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
 
@@ -64,3 +67,15 @@ def test_consumer_lag_reports_zero_lag_and_uncommitted_partitions(spark):
     ).withColumn("committed_at", F.timestamp_seconds("committed_at"))
     got = sorted(tuple(r) for r in consumer_lag(log, commits).collect())
     assert got == [("g", "t", 0, 9, 9, 0), ("g", "t", 1, 31, 31, 0), ("g", "t", 2, None, 5, None), ("g", "t", 10, 5, None, None)]
+
+
+def test_late_marks_go_on_from_earlier_stream_times(spark):
+    # Made-up records of two partitions, one without a topic name, whose times go back now and then.
+    rng = random.Random(3)
+    rows = [(t, 0, k, dt.datetime(2025, 1, 1, tzinfo=dt.UTC) + dt.timedelta(seconds=k + rng.randrange(-30, 30))) for t in ("t", None) for k in range(200)]
+    make = lambda some: spark.createDataFrame(some, "topic string, partition int, offset bigint, timestamp timestamp")
+    first, second = make([r for r in rows if r[2] < 90]), make([r for r in rows if r[2] >= 90])
+    earlier = first.groupBy("topic", "partition").agg(F.max("timestamp").alias("stream_time"))
+    parts = late_records(first).collect() + late_records(second, earlier=earlier).collect()
+    whole = late_records(make(rows)).collect()
+    assert as_multiset(parts) == as_multiset(whole) and {r.late for r in whole} == {True, False}

@@ -237,16 +237,20 @@ SELECT key, "partition", "offset", count,
 """
 
 
-def late_records(log_df: DataFrame, size: str = "10 seconds", grace_seconds: float = 0.0) -> DataFrame:
+def late_records(log_df: DataFrame, size: str = "10 seconds", grace_seconds: float = 0.0, earlier: DataFrame | None = None) -> DataFrame:
     """Mark records that arrive after their tumbling window closed.
 
     Per partition, in offset order, the stream time before a record is the
     largest envelope time of the records before it.  A record is late when
     its window end plus the grace is at or before that stream time.
+    ``earlier`` has the stream times (topic, partition, stream_time) that records before these ones left.
     """
     ids = distinct_records(log_df.select("topic", "partition", "offset", "timestamp"))
     order = [F.col("topic").asc_nulls_first(), F.col("partition").asc_nulls_first(), F.col("offset").asc()]
     seen = max_before(ids, ["topic", "partition"], order, "timestamp", "_stream_time")
+    if earlier is not None:
+        e = F.broadcast(earlier.select(F.struct("topic", "partition").alias("_of"), "stream_time"))
+        seen = seen.join(e, F.struct("topic", "partition") == F.col("_of"), "left").withColumn("_stream_time", F.greatest("_stream_time", "stream_time"))
     w = F.window("timestamp", size)
     closes = w.end + F.expr(f"make_dt_interval(0, 0, 0, {float(grace_seconds)})")
     return seen.select(

@@ -21,13 +21,12 @@ from tidelog.operators import clicks as ops
 from tidelog.plans.clickstream import ACTION_COUNTS_SQL, DOMAIN_COST_STATS_SQL, PARSE_CLICKS_SQL, PARSED_COLUMNS
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG
 from tidelog.plans.fraud import BLOCKLIST_KEEP_SQL, blocklist_prefixes, screen
-from tidelog.plans.logs import LATE_RECORD_SPLIT_SQL, LOG_COMPACTION_SQL
+from tidelog.plans.logs import LATE_RECORD_SPLIT_SQL, LOG_COMPACTION_SQL, late_records
 from tidelog.session import new_work_dir
 from tidelog.sources.files import number_lines, relative_name
 from tidelog.sources.topics import ENVELOPE_SCHEMA, distinct_records, read_topic_stream
 from tidelog.streaming import sinks
 from tidelog.streaming.jobs import run_to_end, start, use_rocksdb_state
-from tidelog.streaming.stateful import mark_late_records
 
 # Cadence of the live jobs.
 EVERY_3_SECONDS = {"processingTime": "3 seconds"}
@@ -225,16 +224,35 @@ def stream_late_records(
 ) -> DataFrame | StreamingQuery:
     """Records marked late as they stream in, by the per-partition stream-time rule.
 
-    A stateful operator keeps each partition's stream time between
-    micro-batches, so the marks match the batch replay
+    Each micro-batch leaves its partitions' stream times beside the output for
+    the batches after it, so the marks match the batch replay
     (``late_record_split``) as long as each partition's records arrive in
     offset order.
     """
     ids = distinct_records(topic_stream(spark, tables_dir).select("topic", "partition", "offset", "timestamp"))
-    marked = mark_late_records(ids, size_seconds, grace_seconds).select(
-        "partition", "offset", "timestamp", "window_start", "window_end", "late"
-    )
-    return _job(spark, marked, "late-stream", "append", sinks.read_appended, work_dir, trigger, name="late_records")
+    base = work_dir or new_work_dir(spark, "late-stream")
+    latest = lambda rows: rows.groupBy("topic", "partition").agg(F.max("timestamp").alias("stream_time"))
+
+    def mark(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        marked = late_records(rows, f"{size_seconds} seconds", grace_seconds, earlier)
+        return marked.select("partition", "offset", "timestamp", "window_start", "window_end", "late")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            sinks.batch_writer(f"{base}/stream-times", latest)(rows, batch_id)
+            times = sinks.read_batches(rows.sparkSession, f"{base}/stream-times").where(F.col(sinks.BATCH) < batch_id)
+            earlier = times.groupBy("topic", "partition").agg(F.max("stream_time").alias("stream_time"))
+            sinks.batch_writer(f"{base}/out", lambda r: mark(r, earlier))(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    use_rocksdb_state(spark)
+    if trigger is not None:
+        return start(ids, write, f"{base}/checkpoint", "append", trigger, "late_records")
+    run_to_end(ids, write, f"{base}/checkpoint", "append", "late_records")
+    result = sinks.read_appended(spark, f"{base}/out")
+    return mark(spark.createDataFrame([], ids.schema)) if result is None else result
 
 
 def resumable_copy(spark: SparkSession, source_folder: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:

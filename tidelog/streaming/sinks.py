@@ -35,7 +35,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     if not _exists(spark, path):
         return None
     return spark.read.option("recursiveFileLookup", "true").parquet(path)
@@ -43,7 +43,7 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
     """All rows of an append sink."""
-    df = _read_batches(spark, path)
+    df = read_batches(spark, path)
     return None if df is None else df.drop(BATCH)
 
 
@@ -52,7 +52,7 @@ def read_state(spark: SparkSession, path: str, keys: list[str], deleted: str | N
 
     With ``deleted`` a row whose column of that name is null removes the key.
     """
-    df = _read_batches(spark, path)
+    df = read_batches(spark, path)
     if df is None:
         return None
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in df.columns]), F.col(BATCH)).alias("_r")).select("_r.*")
@@ -63,7 +63,7 @@ def read_state(spark: SparkSession, path: str, keys: list[str], deleted: str | N
 
 def read_complete(spark: SparkSession, path: str) -> DataFrame | None:
     """The result held by the latest batch of a complete sink."""
-    df = _read_batches(spark, path)
+    df = read_batches(spark, path)
     if df is None:
         return None
     last = df.agg(F.max(BATCH)).first()[0]
