@@ -11,9 +11,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.llm.trees import tree_of_one_block
 from tidelog.llm import byte_convnet, compression_bands, decontaminate, jaccard_join, licence_scan, line_runs, packing, repeated_passages, site_style_tree, suffix_tree
 from tidelog.llm.licence_templates import TEMPLATES
 from tidelog.llm.words import find_lines, find_words, gram_hashes
@@ -243,11 +245,18 @@ def test_tree_scores_beat_single_words_on_held_out_text(spark, data_root):
 
 def test_contexts_of_a_common_word_stay_apart():
     text = " ".join(f"before{k} harbour after{k}" for k in range(20_000))
-    token, first = suffix_tree.tokens(pa.array([text]))
-    corpus = suffix_tree.Corpus(len(token), len(token), 0.5, np.zeros(0, np.uint64))
-    short, more = suffix_tree.contexts(token, first, corpus, suffix_tree.PRODUCTION)
-    assert len(np.unique(short[2::3])) == 1 and len(np.unique(more[2::3])) == 20_000
-    assert len(suffix_tree.events(token, short, more)[0]) == len(token)
+    asked, counts, chance = tree_of_one_block([text, text], suffix_tree.Corpus(120_002, 40_002, 0.5))
+    after = np.arange(3, 60_001, 3)
+    assert (counts[after] == 2).all() and (counts[after - 1] == 40_000).all()
+    assert len(asked[2]) >= 20_000 and (10 ** chance[after] > 0.5).all()  # "before7 harbour" is followed by "after7" alone
+
+
+def test_a_very_frequent_word_is_a_context(spark):
+    rows = [(k, f"x{k} the sea") for k in range(400)] + [(1000, "other the sea"), (1001, "other sea the")]  # made-up texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in suffix_tree.score_documents(docs, F.col("doc_id") < 1000).collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score) and found[1000].n_known == 3
+    assert found[1000].score > found[1001].score + 2
 
 
 def test_pipeline_stages_take_empty_and_odd_tables(spark, data_root):

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.llm.trees import tree_of_one_block
 from tidelog.llm import compression_bands, suffix_tree
 
 
@@ -26,9 +27,7 @@ def test_a_text_is_judged_alike_in_any_alphabet(data_root):
 
 def test_a_sure_word_stays_sure_in_a_corpus_of_ten_trillion_tokens():
     # One context with one word behind it, 20 times of 20, at a root probability of 2e-12.
-    corpus = suffix_tree.Corpus(10**13, 10**9, 0.5, np.zeros(0, np.uint64))
-    root = corpus.root(np.array([20.0]))
-    step = np.uint64(round(-root[0] * np.log(10) * suffix_tree._ROOT_STEPS))
-    reply = suffix_tree.predict(np.array([7], np.uint64), np.array([[5 << 32 | 3, step << np.uint64(24) | np.uint64(20)]], np.uint64), suffix_tree.PRODUCTION)
-    found = 10 ** (root + reply.astype(np.uint16).view(np.int16) / suffix_tree._REPLY_STEPS)
-    assert 0.9 < found[0] < 1
+    corpus = suffix_tree.Corpus(10**13, 10**9, 0.5)
+    assert corpus.root(np.array([20.0]))[0] < -11.7
+    _, counts, chance = tree_of_one_block(["port wine"] * 20, corpus)
+    assert counts[2] == 20 and 0.9 < 10 ** chance[2] < 1

@@ -4,14 +4,13 @@ Texts are dealt into blocks of a few megabytes.  Each block asks about its keys
 windows), each once, however often it has them; so a key that half of all documents share is one
 entry per block and never piles up in a task.  Questions meet by ranges of the hash, where the entries of all
 blocks for a key are seen together, and the answers go back to the blocks in the order of
-the questions.  Sorted hashes travel as differences laid out byte by byte, which
-compresses to about five bytes each.
+the questions.  Sorted hashes travel as differences laid out byte by byte and compressed, at
+about five bytes each, or less where fewer bits of a hash are enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -44,26 +43,30 @@ def in_order(table: pa.Table) -> pa.Table:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """64-bit values, or rows of them, with all first bytes first, then all second bytes, and so on."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8 * prod(values.shape[1:])).T).tobytes()
+    """64-bit values with all first bytes first, then all second bytes, and so on; compressed, after their size."""
+    data = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def from_planes(data: pa.Scalar, width: int = 1) -> np.ndarray:
-    values = np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8 * width, -1).T).view("<u8")
-    return values[:, 0] if width == 1 else values
+def from_planes(data: pa.Scalar) -> np.ndarray:
+    buffer = data.as_buffer()
+    size = int.from_bytes(buffer[:8], "little")
+    found = pa.decompress(buffer[8:], decompressed_size=size, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(found, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]
 
 
-def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: DataFrame | None = None) -> DataFrame:
+def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: DataFrame | None = None, bits: int = 64) -> DataFrame:
     """Rows (block, part, reply) that answer what ``ask`` wants to know of each block's rows.
 
-    ``ask`` returns keys in rising order and a value, or a row of values, for each.  ``combine`` gets the keys and values of all
+    ``ask`` returns keys in rising order and a value for each.  ``combine`` gets the keys and values of all
     blocks for a range of keys, sorted by key, and returns one reply per entry.  Replies are
     unsigned 64-bit numbers; :func:`replies` puts those of a block together again.  With ``answers`` of an earlier question,
-    ``ask`` gets its replies as a second argument.
+    ``ask`` gets its replies as a second argument.  Only the first ``bits`` of a key are sent, and ``combine`` sees no more of it.
     """
 
     def questions(block: int, found: tuple[np.ndarray, np.ndarray]) -> pa.Table:
         keys, values = found
+        short = keys >> np.uint64(64 - bits)
         part = ((keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
         cut = np.searchsorted(part, np.arange(n + 1))
         some = np.flatnonzero(np.diff(cut))
@@ -71,7 +74,7 @@ def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: D
             {
                 "part": pa.array(some.astype(np.int32)),
                 "block": pa.array(np.full(len(some), block, np.int32)),
-                "keys": pa.array([planes(np.diff(keys[cut[p] : cut[p + 1]], prepend=np.uint64(0))) for p in some], pa.binary()),
+                "keys": pa.array([planes(np.diff(short[cut[p] : cut[p + 1]], prepend=np.uint64(0))) for p in some], pa.binary()),
                 "values": pa.array([planes(values[cut[p] : cut[p + 1]]) for p in some], pa.binary()),
             }
         )
@@ -79,7 +82,7 @@ def ask_corpus(blocks: DataFrame, n: int, ask: Ask, combine: Combine, answers: D
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(from_planes(k), dtype=np.uint64) for k in table.column("keys")]
         ends = np.cumsum([len(k) for k in keys])
-        values = np.concatenate([from_planes(v, v.as_buffer().size // (8 * len(k))) for k, v in zip(keys, table.column("values"), strict=True)])
+        values = np.concatenate([from_planes(v) for v in table.column("values")])
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         reply = np.empty(len(keys), np.uint64)

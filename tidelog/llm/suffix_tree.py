@@ -1,59 +1,59 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree predicts the next word from the longest known context.  Most contexts tell nothing
-that a shorter one doesn't, so a context becomes a state only if its next
-words diverge from what its parent predicts: if, with each of its training tokens left out in turn, it
-would have predicted them better.  The distribution of a state mixes its own counts with its
-parent's distribution; at the root are single words, with some probability kept for unknown ones.
-
-Contexts start with the words before a token, back to the first that isn't very
-frequent: "harbour", but "lights of the".  This is the shorter state; one more word
-gives the longer.  So no state is shared by more than a small part of the corpus,
-however often single words occur.
-
-The tree grows with the corpus and is never in one place.  Blocks of documents ask for the
-words and contexts they hold, each once, and all counts of a context, the test of its
-states and the probabilities come together where its questions meet.
+The tree predicts the next word from the longest known context: the one to four words
+before it, however frequent they are.  Most contexts tell nothing that a shorter one doesn't, so a context
+becomes a state only if its next words diverge from what its parent predicts: if, with each of
+its training tokens left out in turn, it would have predicted them better.  The
+distribution of a state mixes its own counts with its parent's distribution; at the root are
+single words, with some probability kept for unknown ones.
+
+The tree grows with the corpus and is never in one place.  It is grown by one word at a time.  Blocks
+of documents ask the corpus how often their word sequences occur, each once, and send what their
+tokens gain from each context; where these sums meet, it is decided which contexts are states.  So a context that half of the
+corpus shares is one entry per block.  A context seen only once can't gain anything, and
+no block asks what follows it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.blocks import ask_corpus, finish, in_blocks
+from tidelog.llm.blocks import ask_corpus, finish, from_planes, planes
 from tidelog.llm.tables import read_table
 from tidelog.llm.words import find_words, mix, slices
 
 
 @dataclass(frozen=True)
 class Rules:
-    prior: float = 1.0  # how many tokens the parent's distribution counts for in a state
+    prior: float = 1.0  # the parent's distribution counts for this times the root of a state's tokens, as different next words grow about so
     least_gain: float = 2.0  # natural logarithm of the likelihood ratio from which a context is a state
-    frequent: float = 1 / 5000  # share of all tokens from which a word alone is no context
-    longest: int = 4  # words looked back for one that isn't frequent
+    longest: int = 4  # words of the longest contexts
 
 
 PRODUCTION = Rules()
 
 END, START = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
-_ROOT_STEPS, _REPLY_STEPS = 100, 2000  # for a unit of the logarithm: of root probabilities in questions, and of the replies
-_MOST = np.uint64((1 << 24) - 1)  # more training counts of one event in one block aren't told apart; 12 bits above hold the root, down to 1e-17
+BLOCK_BYTES = 8 << 20
+_GAIN_STEPS = 256  # for a unit of the logarithm, in the gains that blocks send
+_SPARE_BITS = 16  # of a hash beyond those that number all tokens: one sequence in 65,000 shares its hash, in a corpus of any size
+
+Questions = Generator[tuple[np.ndarray, Callable[[], np.ndarray]], np.ndarray, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """What the training tokens have in all: how many, how many different, the discount of the root, and the frequent words' hashes."""
+    """What the training tokens have in all: how many, how many different, and the discount of the root."""
 
     tokens: int
     different: int
     discount: float
-    frequent: np.ndarray
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of words with these counts; all unknown words are one symbol."""
@@ -68,8 +68,13 @@ def tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def survey(docs: DataFrame, text_col: str, training: Column, rules: Rules) -> Corpus:
-    """Count the training tokens.  Only frequent words, at most 1 / rules.frequent of them, come to the driver."""
+def starting(token: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same with one start before each text, which is a context like any word."""
+    return np.insert(token, first[:-1], START), first + np.arange(len(first))
+
+
+def survey(docs: DataFrame, text_col: str, training: Column) -> Corpus:
+    """Count the training tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,86 +83,132 @@ def survey(docs: DataFrame, text_col: str, training: Column, rules: Rules) -> Co
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     each = docs.where(training).select(F.col(text_col).alias("text")).mapInArrow(count, "word long, n long")
-    counts = each.groupBy("word").agg(F.sum("n").alias("n")).persist()
+    counts = each.groupBy("word").agg(F.sum("n").alias("n"))
     n, different, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    frequent = [r[0] for r in counts.where(F.col("n") >= (n or 0) * rules.frequent).select("word").toLocalIterator()] if n else []
-    counts.unpersist()
     discount = once / (once + 2 * twice) if once else 0.5
-    return Corpus(n or 0, different, min(0.9, max(0.1, discount)), np.sort(np.array(frequent, np.int64).view(np.uint64)))
-
-
-def contexts(token: np.ndarray, first: np.ndarray, corpus: Corpus, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
-    """For each token: the shorter context (64 bits), and the one word more of the longer (32 bits)."""
-    place = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
-    at = np.searchsorted(corpus.frequent, token)
-    common = corpus.frequent[np.minimum(at, len(corpus.frequent) - 1)] == token if len(corpus.frequent) else np.zeros(len(token), bool)
+    return Corpus(n or 0, different, min(0.9, max(0.1, discount)))
 
-    def back(k: int) -> np.ndarray:
-        out = np.full(len(token), START)
-        out[k:] = np.where(place[k:] >= k, token[:-k], START)
-        return out
 
-    value, further = mix(back(1)), back(2)
-    open_ = np.flatnonzero((place >= 1) & np.concatenate([[False], common[:-1]]))
-    for k in range(2, rules.longest + 1):
-        value[open_] = mix(value[open_] + further[open_])
-        further_back = back(k + 1)
-        further[open_] = further_back[open_]
-        open_ = open_[(place[open_] >= k) & common[np.maximum(open_ - k, 0)]]
-    return value, mix(further) >> np.uint64(32)
+def grow(word: np.ndarray, code: np.ndarray, first: np.ndarray, learn: np.ndarray, corpus: Corpus, rules: Rules) -> Questions:
+    """Yield the questions of some texts, one after another, as :func:`answer` takes them, and get the replies.
 
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """Which rows differ from the one before, as the first does."""
-    out = np.zeros(len(columns[0]), bool)
-    out[:1] = True
-    for x in columns:
-        out[1:] |= x[1:] != x[:-1]
-    return out
-
-
-def events(token: np.ndarray, short: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different events (shorter context, token, word more): context, in rising order; token and word, with 32 bits each; a place of each; and the event at each place.
-
-    Contexts are told apart in the whole corpus and need 64 bits; the others only among those that meet in one context.
+    ``word`` are the hashes of the different tokens, in rising order, ``code`` tells which of them each token is, and ``learn`` which are training tokens.
+    Values are computed when they are called for.  In the end the training count of each token and its log10 probability in the longest state are returned.
     """
-    words = mix(token) >> np.uint64(32) << np.uint64(32) | more
-    order = np.lexsort((words, short))
-    short, words = short[order], words[order]
-    new, which = changes(short, words), np.empty(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    return short[new], words[new], order[new], which
-
-
-def predict(keys: np.ndarray, values: np.ndarray, rules: Rules) -> np.ndarray:
-    """For each event asked about: log10 of its probability in the longest state over that at the root, in steps.
-
-    ``keys`` are the contexts of :func:`events`; ``values`` hold its words, and the root's logarithm with the training count.
+    place = np.arange(len(code)) - np.repeat(first[:-1], np.diff(first))
+    token = word[code]
+
+    def count(which: np.ndarray, at: np.ndarray | slice, n: int) -> np.ndarray:
+        return np.bincount(which, learn[at], n).astype(np.uint64) << np.uint64(2) | (np.bincount(which, ~learn[at], n) > 0).astype(np.uint64) << np.uint64(1)
+
+    # ``keys`` are the different sequences of one length, ``event`` is the one that ends at a token, ``seen`` its training count.  Where it isn't
+    # ``shared``, no other text has it that learns or could learn from it, and longer sequences with the same end have the same count.
+    keys, event = word, code
+    reply = yield keys, lambda: count(code, slice(None), len(word))
+    found = reply >> np.uint64(1)
+    seen, shared = found[code].astype(np.float64), (reply & np.uint64(1)).astype(bool)[code]
+    words = seen.copy()
+    chance = 10 ** corpus.root(words)
+    gains, settle = (keys[:0], lambda: keys[:0]), lambda states: None
+    for length in range(1, rules.longest + 1):
+        often = found >= 2
+        at = np.flatnonzero(place >= length)
+        at = at[event[at - 1] >= 0]
+        at = at[often[event[at - 1]]]
+        context = event[at - 1]
+        asks = shared[at]
+        to = at[asks]
+        longer, which = np.unique(mix(keys[context[asks]] + token[to] * np.uint64(2 * length + 1)), return_inverse=True)
+        order = np.argsort(np.concatenate([longer, gains[0]]), kind="stable")
+        reply = np.empty(len(order), np.uint64)
+        reply[order] = yield np.concatenate([longer, gains[0]])[order], lambda: np.concatenate([count(which, to, len(longer)), gains[1]()])[order]
+        settle(reply[len(longer) :])
+
+        size, parent, reply = found[context].astype(np.float64), chance[at], reply[: len(longer)]
+        seen[to], shared[to] = (reply >> np.uint64(1))[which], (reply & np.uint64(1)).astype(bool)[which]
+        weight, own = rules.prior * np.sqrt(size), seen[at]
+
+        def gain(at=at, context=context, often=often, size=size, parent=parent, weight=weight, own=own) -> np.ndarray:
+            left_out = (np.maximum(own - 1, 0) + weight * parent) / (size - 1 + weight)
+            steps = np.round(np.bincount(context, learn[at] * np.log(left_out / parent), len(often))[often] * _GAIN_STEPS).astype(np.int64)
+            return (np.abs(steps) << 2 | (steps < 0) << 1 | 1).astype(np.uint64)
+
+        def settle(states: np.ndarray, at=at, context=context, often=often, size=size, parent=parent, weight=weight, own=own) -> None:
+            is_state = np.zeros(len(often), bool)
+            is_state[often] = states > 0
+            chance[at] = np.where(is_state[context], (own + weight * parent) / (size + weight), parent)
+
+        gains = keys[often], gain
+        keys, found, event = longer, reply >> np.uint64(1), np.full(len(token), -1)
+        event[to] = which
+    settle((yield gains))
+    return words, np.log10(chance)
+
+
+def answer(keys: np.ndarray, values: np.ndarray, rules: Rules) -> np.ndarray:
+    """Add up what all blocks say of a key.  The reply is whether a context is a state; or the training count of a sequence, and in the last bit whether texts share it.
+
+    The last bit of a value tells gains from counts.  The one before is a gain's sign, or says that texts have the sequence that aren't learned from.
     """
     if not len(keys):
         return keys
-    order = np.lexsort((values[:, 0], keys))
-    keys, words, values = keys[order], values[order, 0], values[order, 1]
-    count = (values & _MOST).astype(np.float64)
-    root = np.exp(-(values >> np.uint64(24)).astype(np.float64) / _ROOT_STEPS)
-
-    def state(group: np.ndarray, event: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        """Probabilities in the states ``group``, where they pass the test; ``event`` tells (state, token) pairs apart."""
-        total = np.bincount(group, count)
-        own, size = np.bincount(event, count), total[group]
-        seen = own[event]
-        left_out = (np.maximum(seen - 1, 0) + rules.prior * parent) / (np.maximum(size - 1, 0) + rules.prior)
-        gain = np.bincount(group, count * np.log(left_out / parent))
-        return np.where(gain[group] >= rules.least_gain, (seen + rules.prior * parent) / (size + rules.prior), parent)
-
-    numbered = lambda *x: np.cumsum(changes(*x)) - 1
-    context = numbered(keys)
-    shorter = state(context, numbered(keys, words >> np.uint64(32)), root)
-    more = context.astype(np.uint64) << np.uint64(32) | words & np.uint64(0xFFFFFFFF)
-    longer = state(np.unique(more, return_inverse=True)[1], numbered(keys, words), shorter)
-    reply = np.empty(len(keys), np.uint64)
-    reply[order] = np.round(np.log10(longer / root) * _REPLY_STEPS).astype(np.int16).view(np.uint16)
-    return reply
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    is_gain, second = (values & np.uint64(1)).astype(bool), (values & np.uint64(2)).astype(bool)
+    amount = (values >> np.uint64(2)).astype(np.int64)
+    total = np.add.reduceat(np.where(is_gain & second, -amount, amount), begins)
+    others = np.add.reduceat(second.astype(np.int64), begins)
+    count = np.maximum(total, 0) << 1 | (total > 0) & (total + others > 1)
+    reply = np.where(is_gain[begins], total >= rules.least_gain * _GAIN_STEPS, count)
+    return np.repeat(reply, np.diff(np.append(begins, len(keys)))).astype(np.uint64)
+
+
+def replay(questions: Questions, found: np.ndarray, answered: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first question after those ``answered``, whose replies are ``found``; or what is returned after the last."""
+    (keys, values), at = next(questions), 0
+    try:
+        for _ in range(answered):
+            to = at + len(keys)
+            (keys, values), at = questions.send(found[at:to]), to
+    except StopIteration as end:
+        return end.value
+    return keys, values()
+
+
+def packed(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
+    """Blocks of consecutive documents, each in one row: their ids and sizes, the different tokens, and which of these each token is.
+
+    So texts are read only once, and take little room between the questions.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 12
+        for batch in batches:
+            for part in slices(batch, "text", BLOCK_BYTES):
+                token, first = starting(*tokens(part.column("text")))
+                word, code, n = np.unique(token, return_inverse=True, return_counts=True)
+                order = np.argsort(-n, kind="stable")  # small numbers for frequent words compress well
+                rank = np.empty(len(order), np.int64)
+                rank[order] = np.arange(len(order))
+                sink = pa.BufferOutputStream()
+                rows = pa.table({"id": part.column("id"), "training": part.column("training"), "n": pa.array(np.diff(first))})
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_table(rows)
+                row = {"rank": pa.array([0]), "text": pa.array([planes(rank[code])], pa.binary()), "words": pa.array([planes(word[order])], pa.binary())}
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), **row, "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+                block += 1
+
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(pack, "block int, rank long, text binary, words binary, docs binary")
+
+
+def unpacked(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and sizes of a block's documents; the different tokens in rising order, and which each token is; and where documents begin."""
+    docs = pa.ipc.open_stream(block.column("docs")[0].as_buffer()).read_all()
+    word = from_planes(block.column("words")[0])
+    order = np.argsort(word)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return docs, word[order], rank[from_planes(block.column("text")[0]).astype(np.int64)], np.concatenate([[0], np.cumsum(docs.column("n").to_numpy())])
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", rules: Rules = PRODUCTION) -> DataFrame:
@@ -166,46 +217,34 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     Scores are log10 probabilities of the whole text with its end.  ``training`` says which rows to learn from.  Ids are whole numbers or null; a null
     text is scored as empty; repeated rows are learned from and scored as often as they come.
     """
-    corpus = survey(docs, text_col, training, rules)
-    blocks, n = in_blocks(docs, id_col, text_col, F.coalesce(training, F.lit(False)).alias("training"), block_bytes=8 << 20)
-
-    def read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        token, first = tokens(table.column("text"))
-        word, which = np.unique(token, return_inverse=True)
-        return token, first, word, which, np.repeat(table.column("training").to_numpy(), np.diff(first))
-
-    def ask_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        _, _, word, which, learn = read(table)
-        return word, np.bincount(which, learn, len(word)).astype(np.uint64)
-
-    def add(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return keys
-        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        return np.repeat(np.add.reduceat(counts, begins), np.diff(np.append(begins, len(keys))))
-
-    def ask_contexts(table: pa.Table, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        token, first, _, which, learn = read(table)
-        keys, words, example, which_event = events(token, *contexts(token, first, corpus, rules))
-        count = np.minimum(np.bincount(which_event, learn, len(keys)), int(_MOST)).astype(np.uint64)
-        root = np.minimum(np.round(-corpus.root(counts.astype(np.float64)) * np.log(10) * _ROOT_STEPS), 4095).astype(np.uint64)
-        return keys, np.stack([words, root[which[example]] << np.uint64(24) | count], 1)
-
-    def score(table: pa.Table, found: np.ndarray) -> pa.Table:
-        token, first, word, which, _ = read(table)
-        counts, better = found[: len(word)].astype(np.float64)[which], found[len(word) :].astype(np.uint16).view(np.int16) / _REPLY_STEPS
-        gain = better[events(token, *contexts(token, first, corpus, rules))[3]]
-        total = lambda x: np.add.reduceat(x, first[:-1])
+    corpus = survey(docs, text_col, training)
+    n = max(1, -(-(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BLOCK_BYTES))
+    blocks = packed(docs, id_col, text_col, training).repartition(n, "block")
+
+    def read(block: pa.Table) -> tuple[pa.Table, np.ndarray, Questions]:
+        table, word, code, first = unpacked(block)
+        return table, first, grow(word, code, first, np.repeat(table.column("training").to_numpy(), np.diff(first)), corpus, rules)
+
+    def score(block: pa.Table, found: np.ndarray) -> pa.Table:
+        table, first, questions = read(block)
+        counts, chance = replay(questions, found, rules.longest + 2)
         base = np.log10((counts + 0.5) / (corpus.tokens + 0.5 * (corpus.different + 1)))
-        columns = [np.diff(first), total((counts > 0).astype(np.int64)), np.full(len(first) - 1, corpus.tokens), total(base), total(corpus.root(counts) + gain)]
+
+        def total(x: np.ndarray) -> np.ndarray:
+            x[first[:-1]] = 0  # the start isn't a token of the text
+            return np.add.reduceat(x, first[:-1])
+
+        columns = [np.diff(first) - 1, total((counts > 0).astype(np.int64)), np.full(len(first) - 1, corpus.tokens), total(base), total(chance)]
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pa.table([table.column("id"), table.column("training"), *(pa.array(c) for c in columns)], [id_col, "training", *names])
 
-    words = ask_corpus(blocks, n, ask_words, add)
-    states = ask_corpus(blocks, n, ask_contexts, lambda k, v: predict(k, v, rules), words)
-    both = words.unionAll(states.select("block", (F.col("part") + n).alias("part"), "reply"))
+    bits, found = min(64, corpus.tokens.bit_length() + _SPARE_BITS), None
+    for step in range(rules.longest + 2):
+        ask = lambda block, known=np.zeros(0, np.uint64), step=step: replay(read(block)[2], known, step)
+        replies = ask_corpus(blocks, n, ask, lambda k, v: answer(k, v, rules), found, bits if step else 64).repartition(n, "block")
+        found = replies if found is None else found.unionAll(replies.withColumn("part", F.col("part") + step * n))
     kind = docs.schema[id_col].dataType.simpleString()
-    return finish(blocks, both, score, f"`{id_col}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return finish(blocks, found, score, f"`{id_col}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
