@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.conftest import as_multiset
 from tidelog.plans import feeds
 from tidelog.sources.growing import GrowingReader, open_folder, read_lines
@@ -59,3 +61,22 @@ def test_reports_arrive_while_the_ingest_runs(spark, data_root, tmp_path):
     assert all(r["processing_ms"] > 0 and r["wait_ms"] > 0 for r in report.recent)
     again = feeds.monitored_click_ingest(spark, tables, work_dir=work)
     assert as_multiset(again.collect()) == as_multiset(first.collect())
+
+
+def test_a_batch_from_one_file_is_spread_over_tasks(spark):
+    # Made-up records: one partition of a topic, every third repeated, every fifth rejected.
+    rows = [("clicks", 0, k, k % 5 > 0, "raw" * 10) for k in range(3000) for _ in range(1 + (k % 3 == 0))]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset long, is_valid boolean, value string").coalesce(1)
+    found = feeds.spread(batch).withColumn("task", F.spark_partition_id()).persist()
+    try:
+        assert found.count() == len(rows) and found.where("is_valid = (value is null)").count() == len(rows)
+        assert found.groupBy("topic", "partition", "offset").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+    finally:
+        found.unpersist()
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small rows aren't merged again
+    try:
+        sizes = [r["count"] for r in feeds.spread(batch).groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert max(sizes) < len(rows) / 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)

@@ -58,6 +58,14 @@ class TrafficReport(StreamingQueryListener):
             log.info("%s: %s", self.metrics, report)
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """Rows dealt evenly by record identity, however few files or row groups a batch comes from; only rejected records keep their raw value.
+
+    Copies of a record meet, so removing them needs no further exchange.
+    """
+    return batch.withColumn("value", F.when(~F.col("is_valid"), F.col("value"))).repartition(*RECORD_ID)
+
+
 def monitored_click_ingest(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, trigger: dict | None = None, report: TrafficReport | None = None
 ) -> DataFrame | StreamingQuery:
@@ -77,7 +85,7 @@ def monitored_click_ingest(
     traffic = sinks.batch_writer(f"{base}/traffic", lambda rows: rows.groupBy("topic", "partition").agg(F.count("*").alias("rows_read"), F.max("offset").alias("offset")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        rows = spread(batch).persist()
         try:
             traffic(rows, batch_id)
             store["accepted"](rows.where("is_valid").select(*RECORD_ID, "key", "arrived", *CLICK_FIELDS), batch_id)
