@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.blocks import ask_corpus, finish, from_planes, planes
+from tidelog.llm.blocks import answer_blocks, finish, from_planes, planes, questions, rising
 from tidelog.llm.tables import read_table
 from tidelog.llm.words import find_words, mix, slices
 
@@ -44,7 +44,7 @@ BLOCK_BYTES = 8 << 20
 _GAIN_STEPS = 256  # for a unit of the logarithm, in the gains that blocks send
 _SPARE_BITS = 16  # of a hash beyond those that number all tokens: one sequence in 65,000 shares its hash, in a corpus of any size
 
-Questions = Generator[tuple[np.ndarray, Callable[[], np.ndarray]], np.ndarray, tuple[np.ndarray, np.ndarray]]
+Questions = Generator[tuple[np.ndarray, Callable[[], np.ndarray], int], np.ndarray, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -89,39 +89,51 @@ def survey(docs: DataFrame, text_col: str, training: Column) -> Corpus:
     return Corpus(n or 0, different, min(0.9, max(0.1, discount)))
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in rising order, and which of them each key is."""
+    order, which = rising(keys), np.empty(len(keys), np.int64)
+    keys = keys[order]
+    begins = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=begins[1:])
+    which[order] = np.cumsum(begins) - 1
+    return keys[begins], which
+
+
+def contexts(reply: np.ndarray) -> np.ndarray:
+    """Which sequences are asked about as contexts, from the replies to their counts: those seen twice or more."""
+    return reply >> np.uint64(1) >= 2
+
+
 def grow(word: np.ndarray, code: np.ndarray, first: np.ndarray, learn: np.ndarray, corpus: Corpus, rules: Rules) -> Questions:
     """Yield the questions of some texts, one after another, as :func:`answer` takes them, and get the replies.
 
     ``word`` are the hashes of the different tokens, in rising order, ``code`` tells which of them each token is, and ``learn`` which are training tokens.
-    Values are computed when they are called for.  In the end the training count of each token and its log10 probability in the longest state are returned.
+    Values are computed when they are called for.  The third part of a question is how many of its keys are new.  The others, behind them, are the contexts
+    whose gains are told: the :func:`contexts` among the new keys of the question before last.
+    In the end the training count of each token and its log10 probability in the longest state are returned.
     """
-    place = np.arange(len(code)) - np.repeat(first[:-1], np.diff(first))
-    token = word[code]
+    token, begins = word[code], np.zeros(len(code) + 1, bool)
+    begins[first] = True
 
     def count(which: np.ndarray, at: np.ndarray | slice, n: int) -> np.ndarray:
         return np.bincount(which, learn[at], n).astype(np.uint64) << np.uint64(2) | (np.bincount(which, ~learn[at], n) > 0).astype(np.uint64) << np.uint64(1)
 
-    # ``keys`` are the different sequences of one length, ``event`` is the one that ends at a token, ``seen`` its training count.  Where it isn't
+    # ``keys`` are the different sequences of one length, ``which`` is the one that ends at each of the tokens ``to``, ``seen`` its training count.  Where it isn't
     # ``shared``, no other text has it that learns or could learn from it, and longer sequences with the same end have the same count.
-    keys, event = word, code
-    reply = yield keys, lambda: count(code, slice(None), len(word))
-    found = reply >> np.uint64(1)
+    keys, which, to = word, code, np.arange(len(code))
+    reply = yield keys, lambda: count(code, slice(None), len(word)), len(word)
+    found, often = reply >> np.uint64(1), contexts(reply)
     seen, shared = found[code].astype(np.float64), (reply & np.uint64(1)).astype(bool)[code]
     words = seen.copy()
-    chance = 10 ** corpus.root(words)
+    chance = (10 ** corpus.root(found.astype(np.float64)))[code]
     gains, settle = (keys[:0], lambda: keys[:0]), lambda states: None
     for length in range(1, rules.longest + 1):
-        often = found >= 2
-        at = np.flatnonzero(place >= length)
-        at = at[event[at - 1] >= 0]
-        at = at[often[event[at - 1]]]
-        context = event[at - 1]
+        goes_on = often[which] & ~begins[to + 1]
+        at, context = to[goes_on] + 1, which[goes_on]
         asks = shared[at]
         to = at[asks]
-        longer, which = np.unique(mix(keys[context[asks]] + token[to] * np.uint64(2 * length + 1)), return_inverse=True)
-        order = np.argsort(np.concatenate([longer, gains[0]]), kind="stable")
-        reply = np.empty(len(order), np.uint64)
-        reply[order] = yield np.concatenate([longer, gains[0]])[order], lambda: np.concatenate([count(which, to, len(longer)), gains[1]()])[order]
+        longer, which = distinct(mix(keys[context[asks]] + token[to] * np.uint64(2 * length + 1)))
+        reply = yield np.concatenate([longer, gains[0]]), lambda: np.concatenate([count(which, to, len(longer)), gains[1]()]), len(longer)
         settle(reply[len(longer) :])
 
         size, parent, reply = found[context].astype(np.float64), chance[at], reply[: len(longer)]
@@ -139,9 +151,8 @@ def grow(word: np.ndarray, code: np.ndarray, first: np.ndarray, learn: np.ndarra
             chance[at] = np.where(is_state[context], (own + weight * parent) / (size + weight), parent)
 
         gains = keys[often], gain
-        keys, found, event = longer, reply >> np.uint64(1), np.full(len(token), -1)
-        event[to] = which
-    settle((yield gains))
+        keys, found, often = longer, reply >> np.uint64(1), contexts(reply)
+    settle((yield *gains, 0))
     return words, np.log10(chance)
 
 
@@ -162,16 +173,16 @@ def answer(keys: np.ndarray, values: np.ndarray, rules: Rules) -> np.ndarray:
     return np.repeat(reply, np.diff(np.append(begins, len(keys)))).astype(np.uint64)
 
 
-def replay(questions: Questions, found: np.ndarray, answered: int) -> tuple[np.ndarray, np.ndarray]:
+def replay(growing: Questions, found: np.ndarray, answered: int) -> tuple:
     """The first question after those ``answered``, whose replies are ``found``; or what is returned after the last."""
-    (keys, values), at = next(questions), 0
+    (keys, values, new), at = next(growing), 0
     try:
         for _ in range(answered):
             to = at + len(keys)
-            (keys, values), at = questions.send(found[at:to]), to
+            (keys, values, new), at = growing.send(found[at:to]), to
     except StopIteration as end:
         return end.value
-    return keys, values()
+    return keys, values(), new
 
 
 def packed(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
@@ -226,8 +237,8 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         return table, first, grow(word, code, first, np.repeat(table.column("training").to_numpy(), np.diff(first)), corpus, rules)
 
     def score(block: pa.Table, found: np.ndarray) -> pa.Table:
-        table, first, questions = read(block)
-        counts, chance = replay(questions, found, rules.longest + 2)
+        table, first, growing = read(block)
+        counts, chance = replay(growing, found, rules.longest + 2)
         base = np.log10((counts + 0.5) / (corpus.tokens + 0.5 * (corpus.different + 1)))
 
         def total(x: np.ndarray) -> np.ndarray:
@@ -238,11 +249,12 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pa.table([table.column("id"), table.column("training"), *(pa.array(c) for c in columns)], [id_col, "training", *names])
 
-    bits, found = min(64, corpus.tokens.bit_length() + _SPARE_BITS), None
+    bits, found, asked = min(64, corpus.tokens.bit_length() + _SPARE_BITS), None, []
     for step in range(rules.longest + 2):
         ask = lambda block, known=np.zeros(0, np.uint64), step=step: replay(read(block)[2], known, step)
-        replies = ask_corpus(blocks, n, ask, lambda k, v: answer(k, v, rules), found, bits if step else 64).repartition(n, "block")
-        found = replies if found is None else found.unionAll(replies.withColumn("part", F.col("part") + step * n))
+        asked.append(questions(blocks, n, ask, found, bits if step else 64))
+        replies = answer_blocks(asked[step], n, lambda k, v: answer(k, v, rules), asked[step - 2] if step >= 2 else None, contexts).repartition(n, "block")
+        found = replies if found is None else found.unionAll(replies.withColumn("part", F.col("part") + 2 * step * n))
     kind = docs.schema[id_col].dataType.simpleString()
     return finish(blocks, found, score, f"`{id_col}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
