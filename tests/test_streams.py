@@ -111,3 +111,18 @@ def test_resumable_copy_remembers_records_in_its_output_only(spark, tmp_path):
         streams.resumable_copy(spark, feed, out, checkpoint).awaitTermination()
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["0", "1", "2", "3", "4", "5", "none"]
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_fraud_alerts_search_payloads_before_parsing_them_once(spark, tmp_path, capsys):
+    # Made-up records: one copy, one address with escaped characters, and payloads without a blocked address.
+    columns = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    values = ['{"ip":"4.4.a.b"}', '{"ip":"\\u0034\\u002e4.1."}', '{"ip":"4.44.1.1"}', '{"ip":"1.4.4.1"}', '{"ip":4.4}', '{"ip":"4.4.1.1"', "4.4.1.1", "", None]
+    rows = [("k", v, "t", 0, i, None) for i, v in enumerate(values)]
+    spark.createDataFrame([*rows, rows[0]], columns).write.parquet(str(tmp_path / "click_log.parquet"))
+    work = str(tmp_path / "job")
+    query = streams.fraud_stream_alerts(spark, str(tmp_path), work_dir=work, trigger={"availableNow": True})
+    query.awaitTermination()
+    query.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert any("Contains(value" in line for line in filters) and not any("from_json" in line for line in filters)
+    assert sorted((r.offset, r.ip) for r in spark.read.parquet(f"{work}/out/*").collect()) == [(0, "4.4.a.b"), (1, "4.4.1.")]

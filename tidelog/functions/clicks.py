fraud_stream_alerts: search payloads for the prefix, then parse the rest once

Symptom: fraud_stream_alerts took 1418 CPU seconds per input GB, nearly all of it in the stage that reads and parses the topic.
Evidence: The filter on the parsed IP was merged into the scan stage together with the JSON parse, so each record was parsed many times. That stage took 100 s of JVM CPU for 2 million records.
Fix: Records whose text holds neither a blocked prefix nor a backslash (JSON escapes) are dropped before the parse, and the filter on the IP now stands behind the parse instead of repeating it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2177 -> 328 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 170 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11780 -> 553 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.96 GB, longest task 261 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2089 -> 268 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 168 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -151,6 +151,14 @@ def is_blocked_ip(ip: Column, prefixes: list[str] | None = None) -> Column:
     return F.coalesce(ip_prefix(ip).isin(prefixes), F.lit(False))
 
 
+def may_hold_prefix(value: Column, prefixes: list[str]) -> Column:
+    """False if no IP in the payload ``value`` can have one of the prefixes; a text search, far cheaper than a parse.
+
+    A prefix stands in the payload as it is, unless JSON escapes some of its characters with a backslash.
+    """
+    return reduce(or_, [value.contains(F.lit(text)) for text in ["\\", *prefixes]])
+
+
 def metric_name(key: Column, prefix: str = "traffic.") -> Column:
     """Metric name for a record key: the prefix, then the key with '.' as '_'."""
     return F.concat(F.lit(prefix), F.translate(key, ".", "_"))

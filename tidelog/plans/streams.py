@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.binary import bytes_to_long, long_to_bytes
-from tidelog.functions.clicks import action_label, is_blocked_ip, metric_name
+from tidelog.functions.clicks import action_label, is_blocked_ip, may_hold_prefix, metric_name
 from tidelog.operators import clicks as ops
 from tidelog.plans.clickstream import ACTION_COUNTS_SQL, DOMAIN_COST_STATS_SQL, PARSE_CLICKS_SQL, PARSED_COLUMNS
 from tidelog.plans.common import CLICKS_CTE_SQL, DUCKDB_FRAUD_FLAG
@@ -130,8 +130,10 @@ def fraud_stream_alerts(
 
     Copies of a record are equal, so only flagged ones need to be remembered.
     """
-    c = ops.clicks(topic_stream(spark, tables_dir), envelope=["key"], dedupe=False)
-    flagged = distinct_records(c.where(is_blocked_ip(F.col("ip"), prefixes or ["4.4"]))).select(*PARSED_COLUMNS)
+    prefixes = prefixes or ["4.4"]
+    candidates = topic_stream(spark, tables_dir).where(may_hold_prefix(F.col("value"), prefixes))
+    c = ops.clicks(candidates, envelope=["key"], dedupe=False, barrier=True)
+    flagged = distinct_records(c.where(is_blocked_ip(F.col("ip"), prefixes))).select(*PARSED_COLUMNS)
     return _job(spark, flagged, "fraud-alerts", "append", sinks.read_appended, work_dir, trigger, name="fraud_alerts", cadence=EVERY_3_SECONDS)
 
 
