@@ -11,6 +11,7 @@ import zlib
 import pyarrow.parquet as pq
 
 from tidelog.functions.clicks import with_click_fields
+from tidelog.plans import topics
 from tidelog.plans.clickstream import parse_clicks, sample_rows
 from tidelog.plans.topics import (
     clickstream_csv_publish,
@@ -88,6 +89,18 @@ def test_every_codec_reads_back_the_same_rows(spark, data_root, tmp_path):
     assert all(r.records == n and r.same_rows and r.bytes > 0 for r in out.values())
 
 
+def test_codecs_are_checked_by_one_pass_over_the_log_and_one_over_each_copy(spark, tmp_path, monkeypatch):
+    # Made-up rows: a repeated one, and nulls.
+    rows, passes, sums = [("x", None), ("x", None), (None, None)], [], topics.row_sums
+    monkeypatch.setattr(topics, "row_sums", lambda *of: passes.append(of) or sums(*of))
+    for name, some in (("full", rows), ("empty", [])):
+        spark.createDataFrame(some, "key string, value string").repartition(2).write.parquet(str(tmp_path / name / "click_log.parquet"))
+        out = compressed_log_write(spark, str(tmp_path / name), ["none", "gzip"], str(tmp_path / name / "out")).collect()
+        sizes = {c: sum(f.stat().st_size for f in (tmp_path / name / "out" / c).glob("part-*")) if some else 0 for c in ("none", "gzip")}
+        assert [tuple(r) for r in out] == [(c, len(some), True, sizes[c]) for c in ("none", "gzip")]
+    assert len(passes) == 2 * (1 + 2)
+
+
 def test_multiset_comparison_counts_repeats_and_nulls(spark):
     # Made-up rows: a repeated row, a null field, and one changed value.
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")

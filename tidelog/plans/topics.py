compressed_log_write: sum up the log once, and read each copy back once

Symptom: compressed_log_write read 40,000,000 rows to write and check a log of 2,000,000 rows with five codecs.
Evidence: For each codec the log was scanned for the write and again for the sums it is compared by, which never change; the copy was scanned for its sums and again for the sizes of its files.
Fix: The sums of the log are taken once for all codecs, and the sizes of a copy's files are totalled in the pass that sums its rows.
Effect: at 1 GB of input CPU 1178 -> 901 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.11 -> 12.14 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5379 -> 4117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 90.82 -> 72.97 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1139 -> 910 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.11 -> 12.14 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.clicks import CLICK_FIELDS, STRING_FIELDS, metric_name
@@ -369,22 +369,22 @@ SELECT "partition", "offset", CASE WHEN is_valid AND action IS NOT NULL AND acti
 CODECS = ["none", "gzip", "snappy", "lz4", "zstd"]
 
 
-def row_sums(rows: DataFrame) -> tuple:
-    """The number of rows and the sums of four hashes of each, whatever their order."""
+def row_sums(rows: DataFrame, *totals: Column) -> tuple:
+    """The number of rows and the sums of four hashes of each, whatever their order; then ``totals``, from the same pass."""
     # Hashing skips nulls, so each column also says whether it is one.
     cells = [c for name in sorted(rows.columns) for c in (F.col(name).isNull(), F.col(name))]
     sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(19, 0)")) for seed in range(4)]
-    return tuple(rows.agg(F.count("*"), *sums).first())
+    return tuple(rows.agg(F.count("*"), *sums, *totals).first())
 
 
-def compare_multisets(written: DataFrame, read: DataFrame) -> tuple[int, int]:
+def compare_multisets(written: DataFrame, read: DataFrame, sums: tuple[tuple, tuple] | None = None) -> tuple[int, int]:
     """Rows read, and distinct rows whose count differs between the two sides.
 
     Four 64-bit hashes of every row are summed on both sides, which moves no rows.  Equal sums
     mean equal multisets.  If they differ, one aggregation grouped by all columns (nulls equal) counts every
-    distinct row on both sides.
+    distinct row on both sides.  ``sums`` are the :func:`row_sums` of both sides, if they are known already.
     """
-    sums = row_sums(written), row_sums(read)
+    sums = sums or (row_sums(written), row_sums(read))
     if sums[0] == sums[1]:
         return sums[1][0], 0
     signed = written.withColumn("_side", F.lit(1)).unionByName(read.withColumn("_side", F.lit(-1)))
@@ -399,19 +399,20 @@ def compressed_log_write(spark: SparkSession, tables_dir: str, codecs: list[str]
     """Write the whole log with each codec, read it back, and compare.
 
     ``same_rows`` compares both sides as multisets, column for column
-    (:func:`compare_multisets`); the same pass totals the rows read back.
-    ``bytes`` is the size of the files written.
+    (:func:`compare_multisets`).  The log is summed up once for all codecs, and each copy is read back once, which
+    also totals its rows and ``bytes``, the size of the files written.
     """
     base = work_dir or new_work_dir(spark, "codecs")
     original = spark.read.parquet(table_path(tables_dir, "click_log"))
-    cols = original.columns
+    cols, written = original.columns, row_sums(original)
+    file_sizes = F.sum(F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size")))  # each file has one first row
     rows = []
     for codec in codecs or CODECS:
         path = f"{base}/{codec}"
         original.write.option("compression", codec).parquet(path)
         back = spark.read.parquet(path)
-        records, differing = compare_multisets(original, back.select(*cols))
-        size = back.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
+        *read, size = row_sums(back, file_sizes)
+        records, differing = compare_multisets(original, back.select(*cols), (written, tuple(read)))
         rows.append((codec, records, differing == 0, int(size or 0)))
     return spark.createDataFrame(rows, "codec string, records bigint, same_rows boolean, bytes bigint")
 
