@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from tests.conftest import as_multiset
 from tidelog.plans import clickstream, logs, streams
+from tidelog.streaming.sinks import keyed_insert_writer
 
 
 def _split_topic(tables, name, folder, parts):
@@ -126,3 +128,25 @@ def test_fraud_alerts_search_payloads_before_parsing_them_once(spark, tmp_path,
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
     assert any("Contains(value" in line for line in filters) and not any("from_json" in line for line in filters)
     assert sorted((r.offset, r.ip) for r in spark.read.parquet(f"{work}/out/*").collect()) == [(0, "4.4.a.b"), (1, "4.4.1.")]
+
+
+def test_keyed_inserts_reuse_how_rows_were_dealt_unless_a_key_is_null(spark, tmp_path, monkeypatch):
+    # Made-up records with copies, null keys and a topic whose name looks like a number.
+    columns, plans = "topic string, partition int, offset bigint, value string", []
+    first = [("007", 0, 1, "a"), ("007", 0, 1, "a"), ("007", None, 2, "b"), (None, 1, None, "c")]
+    second = [*first, ("007", 0, 2, "d"), ("007", 0, 2, "d"), ("7", 1, None, None), (None, 1, 3, "e")]
+    third = [("007", 0, 1, "a"), ("007", 0, 3, "f"), ("007", 0, 3, "f")]
+    save = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a: plans.append(self._df._jdf.queryExecution().executedPlan().toString()) or save(self, *a))
+    for ranges in ({"range_col": "offset", "progress_path": str(tmp_path / "progress")}, {}):
+        out = str(tmp_path / f"out-{len(ranges)}")
+        insert = keyed_insert_writer(out, ["topic", "partition", "offset"], ["topic", "partition"], **ranges)
+        null_safe = []
+        for batch_id, rows in enumerate((first, second, second, third, [])):
+            insert(spark.createDataFrame(rows, columns), batch_id)
+            null_safe.append("coalesce(offset#" in plans[-1])
+        assert null_safe[:4] == [False, True, True, False]
+        got = spark.read.schema(columns).parquet(out).select("topic", "partition", "offset", "value").collect()
+        assert as_multiset(got) == as_multiset({*second, *third})
+    progress = spark.read.parquet(str(tmp_path / "progress/*")).where("batch_id = 1").select("topic", "partition", "max_offset").collect()
+    assert as_multiset(progress) == as_multiset([("007", 0, 2), ("007", None, 2), ("7", 1, None), (None, 1, 3)])

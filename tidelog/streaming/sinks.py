resumable_consumer: insert new records without shuffling the batch twice

Symptom: resumable_consumer shuffled 682 MB to copy a topic of 2,000,000 records (0.07 GB), and went over each batch several times for its key ranges.
Evidence: Each batch was shuffled by key to remove copies, then shuffled and sorted again to be compared with the output, since a comparison that matches nulls can't use the first shuffle. Progress, offset range and output partitions were each computed by a pass of their own.
Fix: A batch without null keys is compared by plain equality, so only the keys already in the output move. One pass gives progress, offset range and partitions. The output is read with the batch's schema, so topic names that look like numbers stay text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1515 -> 1610 s, shuffle 7.17 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 32.21 -> 20.36 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5993 -> 5009 s, shuffle 42.31 -> 22.79 GB, spill 0.06 -> 0.00 GB, read 165.56 -> 106.31 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1538 -> 1437 s, shuffle 7.17 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 32.21 -> 20.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -16,6 +16,8 @@ rows whose key is not in the output yet.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,30 +96,34 @@ def keyed_insert_writer(
     records, per output partition, the largest ``range_col`` it handled.
     """
 
+    bounds = F.col(range_col) if range_col else F.lit(None)
+    no_null = reduce(and_, [F.col(k).isNotNull() for k in keys])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(keys).persist()  # read several times below
+        rows = batch.dropDuplicates(keys).persist()  # read for its ranges, then to be inserted
+        ranges = rows.groupBy(*partition_by).agg(F.min(bounds).alias("_low"), F.max(bounds).alias("_high"), F.bool_and(no_null).alias("_no_null")).persist()
         try:
-            insert(rows, batch_id)
+            insert(rows, ranges, batch_id)
         finally:
+            ranges.unpersist()
             rows.unpersist()
 
-    def insert(rows: DataFrame, batch_id: int) -> None:
+    def insert(rows: DataFrame, ranges: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         if progress_path and range_col is not None:
-            progress = rows.groupBy(*partition_by).agg(F.max(range_col).alias(f"max_{range_col}"))
-            progress.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-                f"{progress_path}/batch-{batch_id:012d}"
-            )
+            progress = ranges.select(*partition_by, F.col("_high").alias(f"max_{range_col}"), F.lit(batch_id).cast("bigint").alias(BATCH))
+            progress.write.mode("overwrite").parquet(f"{progress_path}/batch-{batch_id:012d}")
         if _exists(spark, path):
-            existing = spark.read.parquet(path).select(*keys)
+            lo, hi, no_nulls = ranges.agg(F.min("_low"), F.max("_high"), F.bool_and("_no_null")).first()
+            if no_nulls is None:  # an empty batch
+                return
+            existing = spark.read.schema(rows.schema).parquet(path).select(*keys)
             if range_col is not None:
-                lo, hi, n = rows.agg(F.min(range_col), F.max(range_col), F.count("*")).first()
-                if not n:
-                    return
                 existing = existing.where(F.col(range_col).isNull() | F.col(range_col).between(lo, hi))
-            touched = rows.select(*partition_by).distinct()
-            existing = existing.join(touched, _equal(existing, touched, partition_by), "left_semi")
-            rows = rows.join(existing, _equal(rows, existing, keys), "left_anti")
+            existing = existing.join(ranges, _equal(existing, ranges, partition_by), "left_semi")
+            # The rows are already partitioned and sorted by key, which only plain equality can use; matching nulls shuffles them again.
+            same = [rows[k] == existing[k] for k in keys] if no_nulls else _equal(rows, existing, keys)
+            rows = rows.join(existing, same, "left_anti")
         rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     return write
